@@ -38,6 +38,9 @@ CONFLICT = "resolve_payment_conflicts"
 QUANTITY = "drop_invalid_quantity"
 CLEANING_STAGES = (DUPLICATE, CONFLICT, QUANTITY)
 
+# Columns that delimit independent cleaning: rows of different feeds never interact.
+DEFAULT_SCOPE = ["data_source"]
+
 
 def positive_quantity(c: Column | str = "quantity") -> Column:
     """True for a positive number; null, NaN, zero and negatives are false.
@@ -49,18 +52,22 @@ def positive_quantity(c: Column | str = "quantity") -> Column:
     return F.coalesce((q > 0) & ~F.isnan(q), F.lit(False))
 
 
-def drop_exact_duplicates(feed_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def drop_exact_duplicates(
+    feed_rows: DataFrame, columns: list[str] | None = None, scope: list[str] | None = None
+) -> DataFrame:
     """One row per group of rows equal in every business column within a feed.
 
-    Null equals null and NaN equals NaN. Returns ``data_source``, the business
-    columns, ``first_drop_file`` and ``first_row_num`` of the earliest copy by
-    ``(drop_file, row_num)``, and ``copies``, the group size.
+    Null equals null and NaN equals NaN. Returns the ``scope`` columns (by default
+    ``data_source``), the business columns, ``first_drop_file`` and
+    ``first_row_num`` of the earliest copy by ``(drop_file, row_num)``, and
+    ``copies``, the group size. Rows in different scopes never merge.
     """
     cols = columns or BUSINESS_COLUMNS
+    keys = scope or DEFAULT_SCOPE
     first = F.min(F.struct(F.col("drop_file"), F.col("row_num"))).alias("_first")
-    grouped = feed_rows.groupBy("data_source", *cols).agg(first, F.count(F.lit(1)).alias("copies"))
+    grouped = feed_rows.groupBy(*keys, *cols).agg(first, F.count(F.lit(1)).alias("copies"))
     return grouped.select(
-        "data_source",
+        *keys,
         F.col("_first.drop_file").alias("first_drop_file"),
         F.col("_first.row_num").alias("first_row_num"),
         *cols,
@@ -68,16 +75,16 @@ def drop_exact_duplicates(feed_rows: DataFrame, columns: list[str] | None = None
     )
 
 
-def successful_ids(rows: DataFrame, status: Column) -> DataFrame:
-    """Distinct ``(data_source, transaction_id)`` pairs with a successful row."""
+def successful_ids(rows: DataFrame, status: Column, scope: list[str] | None = None) -> DataFrame:
+    """Distinct ``(scope..., transaction_id)`` keys with a successful row."""
     return (
         rows.where((status == SUCCESSFUL) & F.col("transaction_id").isNotNull())
-        .groupBy("data_source", "transaction_id")
+        .groupBy(*(scope or DEFAULT_SCOPE), "transaction_id")
         .agg(F.lit(True).alias("_has_success"))
     )
 
 
-def flag_payment_conflicts(rows: DataFrame) -> DataFrame:
+def flag_payment_conflicts(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Add ``conflict_removed``: a failed row whose feed and id also have a successful row.
 
     ``payment_status`` is replaced by its stripped, lower-cased form. Rows that
@@ -86,38 +93,41 @@ def flag_payment_conflicts(rows: DataFrame) -> DataFrame:
     normalized = rows.withColumn("payment_status", normalize_lower("payment_status"))
     status = F.col("payment_status")
     is_candidate = F.coalesce((status == FAILED) & F.col("transaction_id").isNotNull(), F.lit(False))
-    successes = successful_ids(normalized, status)
-    candidates = normalized.where(is_candidate).join(successes, ["data_source", "transaction_id"], "left")
+    keys = scope or DEFAULT_SCOPE
+    successes = successful_ids(normalized, status, keys)
+    candidates = normalized.where(is_candidate).join(successes, [*keys, "transaction_id"], "left")
     candidates = candidates.withColumn("conflict_removed", F.coalesce(F.col("_has_success"), F.lit(False)))
     others = normalized.where(~is_candidate).withColumn("conflict_removed", F.lit(False))
     return others.unionByName(candidates.drop("_has_success"))
 
 
-def flag_transactions(feed_rows: DataFrame) -> DataFrame:
+def flag_transactions(feed_rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Collapse exact repeats and flag the rows the later steps remove.
 
     One row per group of equal rows (see :func:`drop_exact_duplicates`) with
     ``conflict_removed`` and ``quantity_removed`` (only for rows surviving step 2)
     and ``kept`` for the survivors of all three steps.
     """
-    deduped = drop_exact_duplicates(feed_rows)
-    flagged = flag_payment_conflicts(deduped)
+    deduped = drop_exact_duplicates(feed_rows, scope=scope)
+    flagged = flag_payment_conflicts(deduped, scope=scope)
     quantity_removed = ~F.col("conflict_removed") & ~positive_quantity("quantity")
     return flagged.withColumn("quantity_removed", quantity_removed).withColumn(
         "kept", ~F.col("conflict_removed") & ~F.col("quantity_removed")
     )
 
 
-def clean_transactions(feed_rows: DataFrame, keep_lineage: bool = False) -> DataFrame:
+def clean_transactions(feed_rows: DataFrame, keep_lineage: bool = False, scope: list[str] | None = None) -> DataFrame:
     """Survivors of the three cleaning steps, business columns plus ``data_source``.
 
     ``payment_status`` holds the stripped, lower-cased status. With
     ``keep_lineage`` the earliest copy's ``first_drop_file`` and
     ``first_row_num`` are kept for reconciliation.
     """
-    kept = flag_transactions(feed_rows).where("kept")
+    keys = scope or DEFAULT_SCOPE
+    kept = flag_transactions(feed_rows, scope=keys).where("kept")
     lineage = ["first_drop_file", "first_row_num"] if keep_lineage else []
-    return kept.select(*BUSINESS_COLUMNS, "data_source", *lineage)
+    extra = [k for k in keys if k != "data_source"]
+    return kept.select(*BUSINESS_COLUMNS, "data_source", *extra, *lineage)
 
 
 def resolve_payment_conflicts(feed_rows: DataFrame) -> DataFrame:

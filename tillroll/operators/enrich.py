@@ -84,14 +84,21 @@ def mask_contacts(rows: DataFrame) -> DataFrame:
     return masked.drop("email", "phone")
 
 
-def join_product_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def join_product_lookup(rows: DataFrame, lookup: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Left-join the one-row-per-id lookup on the product id as stripped text.
 
     ``product_id`` becomes that stripped text; null ids never match and the row
-    count is unchanged.
+    count is unchanged. ``scope`` names further key columns shared by both sides
+    (a workbook, for instance).
     """
     keyed = rows.withColumn("product_id", strip("product_id"))
-    return keyed.join(lookup, keyed["product_id"] == lookup["_pid"], "left").drop("_pid")
+    cond = keyed["product_id"] == lookup["_pid"]
+    for k in scope or []:
+        cond = cond & (keyed[k] == lookup[k])
+    joined = keyed.join(lookup, cond, "left").drop("_pid")
+    for k in scope or []:
+        joined = joined.drop(lookup[k])
+    return joined
 
 
 def repaired_price() -> Column:
@@ -109,7 +116,9 @@ def impute_transaction_price(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_product_lookup(rows, lookup).withColumn("imputed_price", repaired_price())
 
 
-def build_final_fact(clean_rows: DataFrame, lookup: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def build_final_fact(
+    clean_rows: DataFrame, lookup: DataFrame, extra: list[str] | None = None, scope: list[str] | None = None
+) -> DataFrame:
     """The 25-column transaction fact from cleaned feed rows and the product lookup.
 
     ``clean_rows`` are survivors of :func:`tillroll.operators.cleaning.clean_transactions`.
@@ -117,7 +126,7 @@ def build_final_fact(clean_rows: DataFrame, lookup: DataFrame, extra: list[str]
     """
     rows = standardize_transactions(clean_rows)
     rows = add_parsed_dates(rows)
-    rows = join_product_lookup(rows, lookup)
+    rows = join_product_lookup(rows, lookup, scope)
     rows = rows.withColumn("price", repaired_price())
     rows = rows.withColumn("revenue", revenue("price", "quantity", "discount"))
     rows = mask_contacts(rows)

@@ -37,19 +37,23 @@ def first_product_per_id(products: DataFrame) -> DataFrame:
     )
 
 
-def drop_product_repeats(products: DataFrame) -> DataFrame:
+def drop_product_repeats(products: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Rows equal in the four product values collapse to the earliest by sheet order.
 
-    NaN prices are read as missing, as the product sheet has no separate notion of them.
+    NaN prices are read as missing, as the product sheet has no separate notion
+    of them. ``scope`` columns (a workbook) keep sheets apart.
     """
+    keys = scope or []
     price = F.col("price").cast("double")
     normalized = products.withColumn("price", F.when(~F.isnan(price), price))
-    return first_row_per_key(normalized, PRODUCT_COLUMNS, _order_struct(), ORDER_COLUMNS).select(
-        *PRODUCT_COLUMNS, *ORDER_COLUMNS
+    return first_row_per_key(normalized, [*keys, *PRODUCT_COLUMNS], _order_struct(), ORDER_COLUMNS).select(
+        *keys, *PRODUCT_COLUMNS, *ORDER_COLUMNS
     )
 
 
-def clean_product_table(products: DataFrame, median_price: float | None = None) -> DataFrame:
+def clean_product_table(
+    products: DataFrame, median_price: float | None = None, scope: list[str] | None = None
+) -> DataFrame:
     """Clean the product sheet.
 
     (1) collapse exact repeats; (2) strip text, title-case name and category;
@@ -57,13 +61,25 @@ def clean_product_table(products: DataFrame, median_price: float | None = None)
     (4) fill missing name or category with ``Unknown``; (5) make negative
     prices positive. The product id is never changed. The median is computed
     with :func:`exact_median` unless given.
+
+    With ``scope`` (for example a workbook column) every scope is a separate
+    sheet with its own median. That median is Spark's ``median`` per group,
+    whose buffer holds one sheet's prices; a spreadsheet sheet is capped at
+    about a million rows, which bounds it.
     """
-    deduped = drop_product_repeats(products)
-    if median_price is None:
-        median_price = exact_median(deduped, "price")
-    fill = F.lit(median_price).cast("double")
+    keys = scope or []
+    deduped = drop_product_repeats(products, keys)
+    if keys:
+        medians = deduped.groupBy(*keys).agg(F.median("price").alias("_median"))
+        deduped = deduped.join(medians, keys, "left")
+        fill = F.col("_median")
+    else:
+        if median_price is None:
+            median_price = exact_median(deduped, "price")
+        fill = F.lit(median_price).cast("double")
     price = F.coalesce(F.col("price"), fill)
     return deduped.select(
+        *keys,
         "product_id",
         F.coalesce(title_case(strip("product_name")), F.lit(UNKNOWN)).alias("product_name"),
         F.coalesce(title_case(strip("category")), F.lit(UNKNOWN)).alias("category"),
@@ -72,18 +88,21 @@ def clean_product_table(products: DataFrame, median_price: float | None = None)
     )
 
 
-def product_lookup(clean_products: DataFrame) -> DataFrame:
+def product_lookup(clean_products: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """One row per product id from the cleaned sheet, keyed by the id as text.
 
-    Columns ``_pid`` (decimal text), ``category_standard`` and ``standard_price``.
+    Columns ``_pid`` (decimal text), ``category_standard`` and ``standard_price``,
+    after any ``scope`` columns.
     """
+    keys = scope or []
     first = first_row_per_key(
         clean_products.where(F.col("product_id").isNotNull()),
-        ["product_id"],
+        [*keys, "product_id"],
         _order_struct(),
         ["category", "price"],
     )
     return first.select(
+        *keys,
         F.col("product_id").cast("string").alias("_pid"),
         F.col("category").alias("category_standard"),
         F.col("price").alias("standard_price"),

@@ -19,7 +19,7 @@ from tillroll.operators.enrich import (
 from tillroll.operators.products import clean_product_table as clean_products
 from tillroll.operators.products import drop_product_repeats, first_product_per_id as first_products
 from tillroll.operators.quantiles import approx_median
-from tillroll.plans.retail import RetailInputs, final_fact
+from tillroll.plans.retail import RetailInputs
 from tillroll.sources.tables import BUSINESS_COLUMNS, read_feeds, read_products
 from tillroll.sources.tables import union_feeds as union_all
 
@@ -98,11 +98,6 @@ def impute_transaction_price(spark: SparkSession, folder: str) -> DataFrame:
     return impute_price(rows, inputs.lookup()).select(*ROW_KEY, "product_id", "price", "imputed_price")
 
 
-def build_final_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25-column final transaction fact."""
-    return final_fact(spark, folder)
-
-
 def profile_first_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The first ``n`` raw rows of each feed by ``(drop_file, row_num)``."""
     out = None
