@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
 _MARGIN = 3.0 / _ACCURACY
-_MAX_PASSES = 8
+_MAX_PASSES = 12
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
@@ -41,18 +41,25 @@ def exact_median(df: DataFrame, column: str, limit: int = 50_000) -> float | Non
     Runs Spark jobs and returns a Python float, or ``None`` when there is no value.
     """
     values = _values(df, column)
+    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    # Common case, one job: few distinct values, read as (value, count) pairs.
+    head = counted.limit(limit + 1).collect()
+    if len(head) <= limit:
+        pairs = sorted((r["v"], r["c"]) for r in head)
+        n = sum(c for _, c in pairs)
+        if n == 0:
+            return None
+        ranks = sorted({(n - 1) // 2, n // 2})
+        picked = _pick(pairs, ranks)
+        return sum(picked) / len(picked)
     n = values.count()
-    if n == 0:
-        return None
     ranks = sorted({(n - 1) // 2, n // 2})
-    window, below, size = values, 0, n
-    lo_bound: float | None = None
-    hi_bound: float | None = None
+    window, below, size, margin = values, 0, n, _MARGIN
     for _ in range(_MAX_PASSES):
         if size <= limit or window.agg(F.approx_count_distinct("v", 0.05)).first()[0] <= limit // 2:
             break
-        lo_f = max(0.0, (ranks[0] - below) / size - _MARGIN)
-        hi_f = min(1.0, (ranks[-1] - below) / size + _MARGIN)
+        lo_f = max(0.0, (ranks[0] - below) / size - margin)
+        hi_f = min(1.0, (ranks[-1] - below) / size + margin)
         lo, hi = window.agg(F.percentile_approx("v", [lo_f, hi_f], _ACCURACY)).first()[0]
         stats = window.agg(
             F.count_if(F.col("v") < lo).alias("lt"),
@@ -60,12 +67,12 @@ def exact_median(df: DataFrame, column: str, limit: int = 50_000) -> float | Non
         ).first()
         new_below = below + stats["lt"]
         if not (new_below <= ranks[0] and ranks[-1] < new_below + stats["inside"]):
-            break  # the sketch missed the ranks; keep the current window
+            margin *= 4  # the sketch missed the ranks: retry with a wider window
+            continue
         if stats["inside"] >= size:
             break  # ties keep the window from shrinking; its distinct values are few
         below, size = new_below, stats["inside"]
-        lo_bound, hi_bound = lo, hi
-        window = values.where(F.col("v").between(lo_bound, hi_bound))
+        window = values.where(F.col("v").between(lo, hi))
     pairs = [(r["v"], r["c"]) for r in window.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()]
     picked = _pick(pairs, [r - below for r in ranks])
     return sum(picked) / len(picked)
