@@ -54,6 +54,12 @@ def exact_total(c: Column | str) -> Column:
     return F.coalesce(exact_sum(c), F.lit(0.0))
 
 
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-null, non-NaN values as a decimal, so rounding a tie is exact."""
+    x = null_if_nan(c)
+    return F.avg(x.cast("decimal(20,10)"))
+
+
 def format_inr(c: Column | str) -> Column:
     """Indian digit grouping with the sign first: ``-Rs.1,23,45,678.90``."""
     x = _col(c).cast("double")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import (
     exact_sum,
+    exact_mean,
     exact_total,
     format_count,
     format_inr,
     format_plain,
-    round2,
 )
 from tillroll.operators.tables import key_value_rows
 
@@ -67,11 +67,14 @@ def revenue_by_channel(fact: DataFrame) -> DataFrame:
 
 def avg_discount_by_category(fact: DataFrame) -> DataFrame:
     """Unweighted mean of non-null discounts per category, and that mean as a percentage."""
-    avg = F.avg(F.when(~F.isnan("discount"), F.col("discount")))
     return (
         fact.groupBy(F.col("category").alias("Category"))
-        .agg(avg.alias("Avg_Discount"))
-        .withColumn("Avg_Discount_Pct", round2(F.col("Avg_Discount") * 100))
+        .agg(exact_mean("discount").alias("_avg"))
+        .select(
+            "Category",
+            F.col("_avg").cast("double").alias("Avg_Discount"),
+            F.bround(F.col("_avg") * 100, 2).cast("double").alias("Avg_Discount_Pct"),
+        )
         .orderBy("Category")
     )
 
