@@ -659,3 +659,8 @@ PROFILE_DISTINCT_VALUES_SQL = with_fact(
   SELECT 'payment_method', {title(strip('payment_method'))} FROM cleaned UNION ALL
   SELECT 'payment_status', payment_status FROM cleaned) WHERE value IS NOT NULL"""
 )
+
+STREAMING_DAILY_REVENUE_SQL = with_fact(
+    f"""SELECT data_source, transaction_date_parsed AS Date, {money_sum('revenue')} AS Revenue, count(*) AS Rows
+FROM fact WHERE transaction_date_parsed IS NOT NULL GROUP BY 1, 2"""
+)
