@@ -15,11 +15,13 @@ same plan the fact is built from.
 
 Scale notes. Step 1 is a hash aggregate with map-side combine, so a group of
 copies holding a large share of all rows collapses before the shuffle. Step 2
-never partitions rows by transaction id: the set of ids with a success is an
-aggregate (again combined map-side), and only ``failed`` rows with an id are
-joined against it, so null ids and the mass of successful rows never meet a
-skewed partition. Adaptive execution splits a hot id on the join if one appears
-and broadcasts the id set when its runtime size allows.
+never windows rows by transaction id: the set of ids with a success is an
+aggregate over a three-column scan of the raw rows (combined map-side), and
+the collapsed rows probe it in one left join. Only ``failed`` rows with an id
+probe with their id; all others probe with a hashed key that matches nothing,
+so null ids cannot pile into one partition. Adaptive execution splits a hot id
+on the join if one appears and broadcasts the id set when its runtime size
+allows. The collapsed table is computed once per plan: no step branches it.
 """
 
 from __future__ import annotations
@@ -41,6 +43,11 @@ CLEANING_STAGES = (DUPLICATE, CONFLICT, QUANTITY)
 # Columns that delimit independent cleaning: rows of different feeds never interact.
 DEFAULT_SCOPE = ["data_source"]
 
+# Prefix of probe keys that must match no transaction id, and the columns whose
+# hash spreads such probes.
+_NO_MATCH = "\u0000"
+_SPREAD_COLUMNS = ["first_drop_file", "first_row_num", "transaction_id", "customer_id", "product_id", "transaction_date"]
+
 
 def positive_quantity(c: Column | str = "quantity") -> Column:
     """True for a positive number; null, NaN, zero and negatives are false.
@@ -75,8 +82,13 @@ def drop_exact_duplicates(
     )
 
 
-def successful_ids(rows: DataFrame, status: Column, scope: list[str] | None = None) -> DataFrame:
-    """Distinct ``(scope..., transaction_id)`` keys with a successful row."""
+def successful_ids(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """Distinct ``(scope..., transaction_id)`` keys having a row whose normalized status is successful.
+
+    Collapsing exact repeats never removes a status, so this can read the raw
+    rows directly: a scan of three columns instead of the collapsed table.
+    """
+    status = normalize_lower("payment_status")
     return (
         rows.where((status == SUCCESSFUL) & F.col("transaction_id").isNotNull())
         .groupBy(*(scope or DEFAULT_SCOPE), "transaction_id")
@@ -84,21 +96,32 @@ def successful_ids(rows: DataFrame, status: Column, scope: list[str] | None = No
     )
 
 
-def flag_payment_conflicts(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
+def _spread_key(cols: list[str]) -> Column:
+    """A join key that never equals a transaction id and spreads rows evenly by hash."""
+    return F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in cols]).cast("string"))
+
+
+def flag_payment_conflicts(
+    rows: DataFrame, scope: list[str] | None = None, successes: DataFrame | None = None
+) -> DataFrame:
     """Add ``conflict_removed``: a failed row whose feed and id also have a successful row.
 
-    ``payment_status`` is replaced by its stripped, lower-cased form. Rows that
-    cannot be removed (not failed, or no id) skip the join entirely.
+    ``payment_status`` is replaced by its stripped, lower-cased form. Every row
+    probes the id set once; rows that cannot be removed (not failed, or without
+    an id) probe with a spread key that matches nothing, so they neither pile
+    up in one partition nor need a separate branch of the plan.
     """
-    normalized = rows.withColumn("payment_status", normalize_lower("payment_status"))
-    status = F.col("payment_status")
-    is_candidate = F.coalesce((status == FAILED) & F.col("transaction_id").isNotNull(), F.lit(False))
     keys = scope or DEFAULT_SCOPE
-    successes = successful_ids(normalized, status, keys)
-    candidates = normalized.where(is_candidate).join(successes, [*keys, "transaction_id"], "left")
-    candidates = candidates.withColumn("conflict_removed", F.coalesce(F.col("_has_success"), F.lit(False)))
-    others = normalized.where(~is_candidate).withColumn("conflict_removed", F.lit(False))
-    return others.unionByName(candidates.drop("_has_success"))
+    normalized = rows.withColumn("payment_status", normalize_lower("payment_status"))
+    tid = F.col("transaction_id")
+    is_candidate = F.coalesce((F.col("payment_status") == FAILED) & tid.isNotNull(), F.lit(False))
+    probe = F.when(is_candidate, tid).otherwise(_spread_key([*keys, *_SPREAD_COLUMNS]))
+    ids = (successes if successes is not None else successful_ids(rows, keys)).withColumnRenamed(
+        "transaction_id", "_probe"
+    )
+    joined = normalized.withColumn("_probe", probe).join(ids, [*keys, "_probe"], "left")
+    flagged = joined.withColumn("conflict_removed", F.coalesce(F.col("_has_success"), F.lit(False)))
+    return flagged.drop("_probe", "_has_success")
 
 
 def flag_transactions(feed_rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
@@ -109,7 +132,7 @@ def flag_transactions(feed_rows: DataFrame, scope: list[str] | None = None) -> D
     and ``kept`` for the survivors of all three steps.
     """
     deduped = drop_exact_duplicates(feed_rows, scope=scope)
-    flagged = flag_payment_conflicts(deduped, scope=scope)
+    flagged = flag_payment_conflicts(deduped, scope=scope, successes=successful_ids(feed_rows, scope))
     quantity_removed = ~F.col("conflict_removed") & ~positive_quantity("quantity")
     return flagged.withColumn("quantity_removed", quantity_removed).withColumn(
         "kept", ~F.col("conflict_removed") & ~F.col("quantity_removed")
@@ -132,7 +155,7 @@ def clean_transactions(feed_rows: DataFrame, keep_lineage: bool = False, scope:
 
 def resolve_payment_conflicts(feed_rows: DataFrame) -> DataFrame:
     """Rows kept after steps 1 and 2, identified by their earliest copy."""
-    flagged = flag_payment_conflicts(drop_exact_duplicates(feed_rows))
+    flagged = flag_payment_conflicts(drop_exact_duplicates(feed_rows), successes=successful_ids(feed_rows))
     return flagged.where(~F.col("conflict_removed")).select(
         "data_source",
         F.col("first_drop_file").alias("drop_file"),
