@@ -55,3 +55,27 @@ def test_exact_small_month_customer_counts(spark):
     got = measures.approx_distinct_customers_by_month(fact).collect()
     assert [(r["Year"], r["Month"], r["Customers"]) for r in got] == [(2025, 1, 37)]
     assert F is not None
+
+
+def test_measures_under_filters_keep_channel_measures_unfiltered(spark):
+    rows = [
+        (2025, "online", "Electronics", "1", "c1", 100.0),
+        (2025, "offline", "Electronics", "2", "c2", 50.0),
+        (2025, "offline", "Furniture", "3", None, 25.0),
+        (2024, "online", "Electronics", "4", "c1", 10.0),
+    ]
+    fact = spark.createDataFrame(
+        rows,
+        "transaction_year int, purchase_location string, category_standard string, transaction_id string, "
+        "customer_id string, revenue double",
+    )
+    out = measures.evaluate_measures(
+        fact,
+        ["Total_Revenue", "Total_Orders", "Total_Customers", "Revenue_Online", "Online_Revenue_Pct"],
+        by=["category_standard"],
+        years=[2025],
+        channels=["offline"],
+    )
+    got = {r["category_standard"]: tuple(r)[1:] for r in out.collect()}
+    assert got["Electronics"] == (50.0, 1, 1, 100.0, 100 * 100.0 / 150.0)
+    assert got["Furniture"] == (25.0, 1, 1, None, 0.0)

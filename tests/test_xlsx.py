@@ -1,0 +1,78 @@
+import zipfile
+
+from tillroll.sources.workbook import promote_sheet_header
+from tillroll.sources.xlsx import scan_workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def write_workbook(path, sheets):
+    """Write a minimal made-up .xlsx: ``sheets`` maps a sheet name to {row_number: [cell, ...]}.
+
+    Text cells go to the shared-string table, numbers are stored as numbers and
+    None leaves the cell out.
+    """
+    strings: list[str] = []
+    parts = {}
+    for i, (name, rows) in enumerate(sheets.items(), start=1):
+        xml_rows = []
+        for r, cells in sorted(rows.items()):
+            xml_cells = []
+            for c, value in enumerate(cells):
+                ref = f"{chr(65 + c)}{r}"
+                if value is None:
+                    continue
+                if isinstance(value, str):
+                    strings.append(value)
+                    xml_cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+                else:
+                    xml_cells.append(f'<c r="{ref}"><v>{value}</v></c>')
+            xml_rows.append(f'<row r="{r}">{"".join(xml_cells)}</row>')
+        parts[f"xl/worksheets/sheet{i}.xml"] = (
+            f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>'
+        )
+    sheet_list = "".join(
+        f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, start=1)
+    )
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{sheet_list}</sheets></workbook>'
+    rels = "".join(
+        f'<Relationship Id="rId{i}" Type="{REL}/worksheet" Target="worksheets/sheet{i}.xml"/>'
+        for i in range(1, len(sheets) + 1)
+    )
+    parts["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{PKG}">{rels}</Relationships>'
+    shared = "".join(f"<si><t xml:space=\"preserve\">{s}</t></si>" for s in strings)
+    parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{shared}</sst>'
+    with zipfile.ZipFile(path, "w") as z:
+        for name, body in parts.items():
+            z.writestr(name, body)
+
+
+def test_scan_decodes_sheets_into_rows(spark, tmp_path):
+    drops = tmp_path / "drops"
+    drops.mkdir()
+    write_workbook(
+        drops / "w1.xlsx",
+        {
+            "RETAIL DATA 1": {
+                1: ["Retail Data 1 - exported"],
+                3: ["Transaction ID", "Qty", "City", "Notes"],
+                4: ["T1", 2, " Testpur", None],
+                5: [None, 1.5],
+            }
+        },
+    )
+    write_workbook(drops / "w2.xlsx", {"PRODUCT DETAILS": {4: ["product_id", "price"], 5: [100, 9.5]}})
+    rows = scan_workbooks(spark, str(drops))
+    got = sorted((r["drop_file"], r["sheet"], r["row_index"], tuple(r["cells"])) for r in rows.collect())
+    assert got == [
+        ("w1.xlsx", "RETAIL DATA 1", 0, ("Retail Data 1 - exported",)),
+        ("w1.xlsx", "RETAIL DATA 1", 2, ("Transaction ID", "Qty", "City", "Notes")),
+        ("w1.xlsx", "RETAIL DATA 1", 3, ("T1", "2", " Testpur")),
+        ("w1.xlsx", "RETAIL DATA 1", 4, (None, "1.5")),
+        ("w2.xlsx", "PRODUCT DETAILS", 3, ("product_id", "price")),
+        ("w2.xlsx", "PRODUCT DETAILS", 4, ("100", "9.5")),
+    ]
+    cells = promote_sheet_header(rows.where("sheet = 'RETAIL DATA 1'"))
+    assert cells.count() == 2 * 4

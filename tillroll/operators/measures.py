@@ -251,3 +251,64 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01, exact
         .join(exact, ["Year", "Month"], "left")
         .select("Year", "Month", F.coalesce("_exact", "_approx", F.lit(0)).cast("bigint").alias("Customers"))
     )
+
+
+# Dashboard measures as aggregate expressions over fact rows. Measures named in
+# CHANNEL_FIXED set the channel themselves and ignore a caller's channel filter.
+def _sum(c: Column) -> Column:
+    return F.sum(c.cast(_MONEY))
+
+
+def _measure_columns() -> dict[str, Column]:
+    revenue = F.col("revenue")
+    channel = F.col("purchase_location")
+    total = F.coalesce(_sum(revenue), F.lit(0).cast(_MONEY))
+    orders = F.count("transaction_id")
+    online = _sum(F.when(channel == "online", revenue))
+    return {
+        "Total_Revenue": total.cast("double"),
+        "Total_Orders": orders,
+        "Avg_Order_Value": F.when(orders > 0, total.cast("double") / orders),
+        "Total_Customers": (
+            F.count_distinct("customer_id") + F.when(F.count_if(F.col("customer_id").isNull()) > 0, 1).otherwise(0)
+        ).cast("bigint"),
+        "Revenue_Online": online.cast("double"),
+        "Revenue_Offline": _sum(F.when(channel == "offline", revenue)).cast("double"),
+        "Online_Revenue_Pct": F.when(total == 0, F.lit(0.0)).otherwise(
+            F.coalesce(online, F.lit(0).cast(_MONEY)).cast("double") * 100 / total.cast("double")
+        ),
+    }
+
+
+CHANNEL_FIXED = ("Revenue_Online", "Revenue_Offline", "Online_Revenue_Pct")
+
+
+def evaluate_measures(fact: DataFrame, names: Iterable[str], by: Iterable[str] = (), **filters) -> DataFrame:
+    """Evaluate named measures per group of ``by`` under slicer ``filters`` (see :func:`slice_fact`).
+
+    Channel-fixed measures are computed without the channel filter and joined
+    back on the grouping, as a dashboard would show them.
+    """
+    wanted = list(names)
+    groups = list(by)
+    exprs = _measure_columns()
+    plain = [n for n in wanted if n not in CHANNEL_FIXED]
+    fixed = [n for n in wanted if n in CHANNEL_FIXED]
+    sliced = slice_fact(fact, **filters)
+    result = sliced.groupBy(*groups).agg(*[exprs[n].alias(n) for n in plain]) if plain else None
+    if fixed:
+        others = {k: v for k, v in filters.items() if k != "channels"}
+        channel_free = slice_fact(fact, **others).groupBy(*groups).agg(*[exprs[n].alias(n) for n in fixed])
+        if result is None:
+            result = channel_free
+        elif groups:
+            left, right = result.alias("_l"), channel_free.alias("_r")
+            cond = [F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}")) for g in groups]
+            result = left.join(right, cond, "full").select(
+                *[F.coalesce(F.col(f"_l.{g}"), F.col(f"_r.{g}")).alias(g) for g in groups],
+                *[F.col(f"_l.{n}") for n in plain],
+                *[F.col(f"_r.{n}") for n in fixed],
+            )
+        else:
+            result = result.crossJoin(channel_free)
+    return result.select(*groups, *wanted)

@@ -1,0 +1,119 @@
+"""Scan a folder of ``.xlsx`` workbook drops into sheet rows, decoding on executors.
+
+Spark has no workbook reader. ``spark.read.format("binaryFile")`` lists and
+reads the files as bytes; each task then opens its workbooks with ``zipfile``
+and streams the sheet XML with ``xml.etree.ElementTree.iterparse``, keeping
+only one row in memory at a time. Output rows match the ``sheet_rows`` table:
+``drop_file, sheet, row_index`` (0-based) and ``cells`` (text, empty cells as
+null, trailing empty cells dropped). Files do not split, so parallelism comes
+from the number of files; a workbook sheet is capped by the format at about a
+million rows.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+SHEET_ROWS_SCHEMA = "drop_file string, sheet string, row_index bigint, cells array<string>"
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+
+
+def _column_index(ref: str) -> int:
+    letters = _CELL_REF.match(ref).group(1)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    out = []
+    with book.open("xl/sharedStrings.xml") as fh:
+        for _, el in ElementTree.iterparse(fh):
+            if el.tag == f"{_MAIN}si":
+                out.append("".join(t.text or "" for t in el.iter(f"{_MAIN}t")))
+                el.clear()
+    return out
+
+
+def _sheet_paths(book: zipfile.ZipFile) -> list[tuple[str, str]]:
+    """``(sheet name, part path)`` in workbook order."""
+    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    out = []
+    for sheet in workbook.iter(f"{_MAIN}sheet"):
+        target = targets[sheet.get(f"{_REL}id")]
+        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+        out.append((sheet.get("name"), path))
+    return out
+
+
+def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
+    value = cell.find(f"{_MAIN}v")
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return strings[int(value.text)]
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    return value.text
+
+
+def decode_workbook(name: str, content: bytes) -> Iterator[tuple[str, str, int, list[str | None]]]:
+    """Rows ``(drop_file, sheet, row_index, cells)`` of every sheet of one workbook."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        strings = _shared_strings(book)
+        for sheet, path in _sheet_paths(book):
+            with book.open(path) as fh:
+                for _, el in ElementTree.iterparse(fh):
+                    if el.tag != f"{_MAIN}row":
+                        continue
+                    cells: list[str | None] = []
+                    for pos, cell in enumerate(el.iter(f"{_MAIN}c")):
+                        ref = cell.get("r")
+                        index = _column_index(ref) if ref else pos
+                        while len(cells) < index:
+                            cells.append(None)
+                        text = _cell_text(cell, strings)
+                        cells.append(text if text != "" else None)
+                    while cells and cells[-1] is None:
+                        cells.pop()
+                    yield name, sheet, int(el.get("r")) - 1, cells
+                    el.clear()
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            rows = list(decode_workbook(posixpath.basename(path), bytes(content)))
+            yield pd.DataFrame(rows, columns=["drop_file", "sheet", "row_index", "cells"])
+
+
+def scan_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Sheet rows of every workbook under ``path`` (recursively), decoded on executors."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "content")
+    )
+    return files.mapInPandas(_decode_batches, SHEET_ROWS_SCHEMA)
