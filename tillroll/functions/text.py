@@ -61,13 +61,13 @@ def normalize_lower(c: Column | str) -> Column:
     return F.lower(strip(c))
 
 
-def title_case(c: Column | str) -> Column:
-    """Upper-case the first letter of every run of letters and lower-case the rest.
+# Marker put after every non-letter so that ``initcap`` (which starts words
+# only after a space) starts a word there too; removed afterwards.
+_WORD_BREAK = "\u0001 "
 
-    ``initcap`` only starts words after spaces; here any non-letter starts a new
-    word, so ``net-banking`` becomes ``Net-Banking`` and ``LED TV`` ``Led Tv``.
-    """
-    pieces = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+
+def _title_case_by_pieces(c: Column) -> Column:
+    pieces = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         pieces,
         lambda p: F.when(
@@ -78,6 +78,20 @@ def title_case(c: Column | str) -> Column:
     return F.array_join(cased, "")
 
 
+def title_case(c: Column | str) -> Column:
+    """Upper-case the first letter of every run of letters and lower-case the rest.
+
+    ``initcap`` only starts words after spaces; here any non-letter starts a new
+    word, so ``net-banking`` becomes ``Net-Banking`` and ``LED TV`` ``Led Tv``.
+    A break marker after each non-letter lets ``initcap`` do the work in
+    generated code; text that already holds the marker takes a slower exact path.
+    """
+    x = _col(c)
+    marked = F.regexp_replace(x, r"([^\p{L} ])", "$1" + _WORD_BREAK)
+    fast = F.regexp_replace(F.initcap(marked), _WORD_BREAK, "")
+    return F.when(x.contains(_WORD_BREAK), _title_case_by_pieces(x)).otherwise(fast)
+
+
 def standardize_category(c: Column | str, aliases: Mapping[str, str] = CATEGORY_ALIASES) -> Column:
     """Map a category alias to its canonical name; unknown values stay stripped and lower-cased."""
     key = normalize_lower(c)
