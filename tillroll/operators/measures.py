@@ -214,20 +214,32 @@ def ytd_revenue(fact: DataFrame) -> DataFrame:
     return monthly.select("Year", "Month", running.cast("double").alias("YTD_Revenue")).orderBy("Year", "Month")
 
 
-def top_city_by_year(fact: DataFrame) -> DataFrame:
-    """Per year, every city (null included) whose revenue equals that year's largest."""
-    dated = fact.where(F.col("transaction_date_parsed").isNotNull())
-    sums = dated.groupBy(F.col("transaction_year").alias("Year"), F.col("city").alias("City")).agg(
-        F.sum(F.col("revenue").cast(_MONEY)).alias("_rev")
-    )
-    best = sums.groupBy("Year").agg(F.max("_rev").alias("_best"))
-    return (
-        sums.join(best, "Year")
-        .where(F.col("_rev") == F.col("_best"))
-        .select("Year", "City", F.col("_rev").cast("double").alias("Revenue"))
+def top_cities(fact: DataFrame, by: Iterable[str] = ()) -> DataFrame:
+    """Per group of ``by``, every city (null included) whose revenue equals the group's largest.
+
+    Ties are all kept, as a dashboard's top-N card keeps them. Both steps are
+    hash aggregates; the join back is on the group keys, null-safe.
+    """
+    groups = list(by)
+    sums = fact.groupBy(*groups, F.col("city").alias("City")).agg(F.sum(F.col("revenue").cast(_MONEY)).alias("_rev"))
+    best = sums.groupBy(*groups).agg(F.max("_rev").alias("_best"))
+    if groups:
+        left, right = sums.alias("_s"), best.alias("_b")
+        cond = [F.col(f"_s.{g}").eqNullSafe(F.col(f"_b.{g}")) for g in groups]
+        joined = left.join(right, cond).select(*[F.col(f"_s.{g}").alias(g) for g in groups], "City", "_rev", "_best")
+    else:
+        joined = sums.crossJoin(best)
+    return joined.where(F.col("_rev") == F.col("_best")).select(
+        *groups, "City", F.col("_rev").cast("double").alias("Revenue")
     )
 
 
+def top_city_by_year(fact: DataFrame) -> DataFrame:
+    """Per year of dated rows, every city (null included) whose revenue equals that year's largest."""
+    dated = fact.where(F.col("transaction_date_parsed").isNotNull()).withColumn("Year", F.col("transaction_year"))
+    return top_cities(dated, ["Year"])
+
+
 def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
     """Distinct customers per dated month from a mergeable sketch, exact for small months.
 
@@ -253,6 +265,24 @@ def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01, exact
     )
 
 
+# Measures a dashboard shows per category, in display order.
+CATEGORY_MEASURES = [
+    "Total_Revenue",
+    "Total_Orders",
+    "Avg_Order_Value",
+    "Total_Customers",
+    "Revenue_Online",
+    "Revenue_Offline",
+    "Online_Revenue_Pct",
+]
+
+
+def channel_measures_by_category(fact: DataFrame) -> DataFrame:
+    """The core and channel measures per product-table category (null category as one group)."""
+    with_category = fact.withColumn("Category", F.col("category_standard"))
+    return evaluate_measures(with_category, CATEGORY_MEASURES, by=["Category"])
+
+
 # Dashboard measures as aggregate expressions over fact rows. Measures named in
 # CHANNEL_FIXED set the channel themselves and ignore a caller's channel filter.
 def _sum(c: Column) -> Column:

@@ -70,3 +70,13 @@ def ytd_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return measures.approx_distinct_customers_by_month(final_fact(spark, folder))
+
+
+def top_city_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The city or cities with the most revenue over the whole fact; ties kept."""
+    return measures.top_cities(final_fact(spark, folder))
+
+
+def channel_measures_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, order value, customers and the online/offline split per standard category."""
+    return measures.channel_measures_by_category(final_fact(spark, folder))

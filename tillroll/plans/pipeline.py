@@ -49,9 +49,11 @@ def star_tables(fact: DataFrame, clean_products: DataFrame) -> dict[str, DataFra
     }
 
 
-def quality_tables(feed_rows: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+def quality_tables(feed_rows: DataFrame, fact: DataFrame, collapsed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four quality tables; ``collapsed`` (one row per group of exact repeats) is reused when given."""
+    groups = collapsed if collapsed is not None else drop_exact_duplicates(feed_rows)
     return {
-        "Raw_vs_Clean": quality.dq_raw_vs_clean(feed_rows, drop_exact_duplicates(feed_rows), fact),
+        "Raw_vs_Clean": quality.dq_raw_vs_clean(feed_rows, groups, fact),
         "Category_Standardization": quality.dq_category_standardization(feed_rows),
         "Date_Parse_Summary": quality.dq_date_parse_summary(feed_rows, fact),
         "Null_Analysis": quality.dq_null_analysis(fact),
@@ -106,17 +108,21 @@ def retail_etl_run(spark: SparkSession, folder: str, out_dir: str | None = None)
     Fails with ``FileNotFoundError`` before writing anything when an input
     table is missing. Outputs under ``out_dir``: ``raw_snapshot`` (both feeds
     unchanged, for the audit), ``final_fact_csv``, ``final_fact`` (Parquet),
-    ``kpi/<table>``, ``star/<table>`` and ``quality/<table>``. A re-run
-    replaces every output.
+    ``kpi/<table>``, ``star/<table>`` and ``quality/<table>``, plus the
+    intermediate ``clean_products`` and ``flagged_rows`` (every collapsed row
+    with the reason it was dropped, if it was). A re-run replaces every output.
     """
     inputs = RetailInputs.load(spark, folder)
     out = out_dir or job_dir(spark, "retail_etl_run")
     raw = materialize(spark, inputs.feed_rows, f"{out}/raw_snapshot")
     clean_products = materialize(spark, inputs.clean_products(), f"{out}/clean_products")
     snapshot = RetailInputs(products=inputs.products, feed_rows=raw)
-    fact = materialize(spark, snapshot.fact(snapshot.lookup(clean_products)), f"{out}/final_fact")
+    # Collapsed and flagged rows feed both the fact and the quality report.
+    flagged = materialize(spark, snapshot.flagged(), f"{out}/flagged_rows")
+    with_lineage = snapshot.fact_from_flagged(flagged, snapshot.lookup(clean_products))
+    fact = materialize(spark, with_lineage.drop("first_drop_file", "first_row_num"), f"{out}/final_fact")
     write_csv(fact, f"{out}/final_fact_csv")
     write_bundle(kpi_tables(fact), f"{out}/kpi")
     write_bundle(star_tables(fact, clean_products), f"{out}/star")
-    write_bundle(quality_tables(raw, fact), f"{out}/quality")
+    write_bundle(quality_tables(raw, fact, collapsed=flagged), f"{out}/quality")
     return fact

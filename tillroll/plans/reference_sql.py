@@ -664,3 +664,23 @@ STREAMING_DAILY_REVENUE_SQL = with_fact(
     f"""SELECT data_source, transaction_date_parsed AS Date, {money_sum('revenue')} AS Revenue, count(*) AS Rows
 FROM fact WHERE transaction_date_parsed IS NOT NULL GROUP BY 1, 2"""
 )
+
+TOP_CITY_BY_REVENUE_SQL = with_fact(
+    """SELECT City, CAST(r AS DOUBLE) AS Revenue FROM (
+  SELECT city AS City, sum(CAST(revenue AS DECIMAL(18,2))) AS r,
+         max(sum(CAST(revenue AS DECIMAL(18,2)))) OVER () AS best
+  FROM fact GROUP BY 1) WHERE r = best"""
+)
+
+CHANNEL_MEASURES_BY_CATEGORY_SQL = with_fact(
+    f"""SELECT Category, CAST(total AS DOUBLE) AS Total_Revenue, o AS Total_Orders,
+  CASE WHEN o > 0 THEN CAST(total AS DOUBLE) / o END AS Avg_Order_Value, CAST(cu AS BIGINT) AS Total_Customers,
+  CAST(online AS DOUBLE) AS Revenue_Online, CAST(offline AS DOUBLE) AS Revenue_Offline,
+  CASE WHEN total = 0 THEN 0 ELSE CAST(coalesce(online, 0) AS DOUBLE) * 100 / CAST(total AS DOUBLE) END
+    AS Online_Revenue_Pct
+FROM (SELECT category_standard AS Category, coalesce(sum(CAST(revenue AS DECIMAL(18,2))), 0) AS total,
+             count(transaction_id) AS o, {_CUSTOMERS} AS cu,
+             sum(CAST(CASE WHEN purchase_location = 'online' THEN revenue END AS DECIMAL(18,2))) AS online,
+             sum(CAST(CASE WHEN purchase_location = 'offline' THEN revenue END AS DECIMAL(18,2))) AS offline
+      FROM fact GROUP BY 1)"""
+)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.cleaning import clean_transactions, flag_transactions
 from tillroll.operators.enrich import build_final_fact
 from tillroll.operators.products import clean_product_table, product_lookup
-from tillroll.sources.tables import read_feeds, read_products, union_feeds
+from tillroll.sources.tables import BUSINESS_COLUMNS, read_feeds, read_products, union_feeds
 
 
 @dataclass
@@ -42,6 +42,12 @@ class RetailInputs:
     def clean_rows(self, keep_lineage: bool = False) -> DataFrame:
         return clean_transactions(self.feed_rows, keep_lineage=keep_lineage)
 
+    def fact_from_flagged(self, flagged: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+        """The final fact from already flagged rows (see :meth:`flagged`), with lineage columns."""
+        rows = flagged.where("kept").select(*BUSINESS_COLUMNS, "data_source", "first_drop_file", "first_row_num")
+        lookup = lookup if lookup is not None else self.lookup()
+        return build_final_fact(rows, lookup, extra=["first_drop_file", "first_row_num"])
+
     def fact(self, lookup: DataFrame | None = None, keep_lineage: bool = False) -> DataFrame:
         """The final fact; with ``keep_lineage`` also each row's earliest raw copy."""
         extra = ["first_drop_file", "first_row_num"] if keep_lineage else []
