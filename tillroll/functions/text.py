@@ -119,3 +119,16 @@ def standardize_product(c: Column | str, keywords: Sequence[tuple[str, str]] = P
 def normalize_title(c: Column | str) -> Column:
     """Strip and title-case, as used for the payment method (``UPI`` becomes ``Upi``)."""
     return title_case(strip(c))
+
+
+# Prefix of join keys that must match no real key (identifiers never start with it).
+NO_MATCH_PREFIX = "\u0000"
+
+
+def key_or_spread(key: Column, spread: list[Column]) -> Column:
+    """``key``, or for a null key a hashed value that matches nothing.
+
+    Used as an equi-join key so rows without a key are spread over partitions
+    instead of all hashing to the one partition of null.
+    """
+    return F.coalesce(key, F.concat(F.lit(NO_MATCH_PREFIX), F.xxhash64(*spread).cast("string")))

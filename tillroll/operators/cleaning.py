@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import normalize_lower
+from tillroll.functions.text import key_or_spread, normalize_lower
 from tillroll.sources.tables import BUSINESS_COLUMNS
 
 SUCCESSFUL = "successful"
@@ -43,9 +43,7 @@ CLEANING_STAGES = (DUPLICATE, CONFLICT, QUANTITY)
 # Columns that delimit independent cleaning: rows of different feeds never interact.
 DEFAULT_SCOPE = ["data_source"]
 
-# Prefix of probe keys that must match no transaction id, and the columns whose
-# hash spreads such probes.
-_NO_MATCH = "\u0000"
+# Columns whose hash spreads probes that must match no transaction id.
 _SPREAD_COLUMNS = ["first_drop_file", "first_row_num", "transaction_id", "customer_id", "product_id", "transaction_date"]
 
 
@@ -98,7 +96,7 @@ def successful_ids(rows: DataFrame, scope: list[str] | None = None) -> DataFrame
 
 def _spread_key(cols: list[str]) -> Column:
     """A join key that never equals a transaction id and spreads rows evenly by hash."""
-    return F.concat(F.lit(_NO_MATCH), F.xxhash64(*[F.col(c) for c in cols]).cast("string"))
+    return key_or_spread(F.lit(None).cast("string"), [F.col(c) for c in cols])
 
 
 def flag_payment_conflicts(

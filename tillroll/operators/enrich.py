@@ -16,6 +16,7 @@ from tillroll.functions.dates import calendar_columns, parse_mixed_date
 from tillroll.functions.masking import hash_email, mask_phone
 from tillroll.functions.money import null_if_nan, revenue
 from tillroll.functions.text import (
+    key_or_spread,
     normalize_lower,
     normalize_title,
     standardize_category,
@@ -89,13 +90,16 @@ def join_product_lookup(rows: DataFrame, lookup: DataFrame, scope: list[str] | N
 
     ``product_id`` becomes that stripped text; null ids never match and the row
     count is unchanged. ``scope`` names further key columns shared by both sides
-    (a workbook, for instance).
+    (a workbook, for instance). Rows without an id join on a spread key that
+    matches nothing, so they do not gather in one partition.
     """
     keyed = rows.withColumn("product_id", strip("product_id"))
-    cond = keyed["product_id"] == lookup["_pid"]
+    spread = [F.col(c) for c in ("transaction_id", "customer_id", "transaction_date") if c in rows.columns]
+    keyed = keyed.withColumn("_pid_key", key_or_spread(F.col("product_id"), spread or [F.col("product_id")]))
+    cond = keyed["_pid_key"] == lookup["_pid"]
     for k in scope or []:
         cond = cond & (keyed[k] == lookup[k])
-    joined = keyed.join(lookup, cond, "left").drop("_pid")
+    joined = keyed.join(lookup, cond, "left").drop("_pid", "_pid_key")
     for k in scope or []:
         joined = joined.drop(lookup[k])
     return joined
