@@ -130,3 +130,17 @@ def test_lookup_never_multiplies_rows(spark):
     rows = feed_rows(spark, [{"transaction_id": str(i)} for i in range(5)])
     assert impute_transaction_price(rows, product_lookup(clean_product_table(p))).count() == 5
     assert not any(math.isnan(r[0] or 0) for r in rows.select(F.col("price")).collect())
+
+
+def test_lookup_in_one_aggregation_equals_lookup_of_cleaned_sheet(spark, sf001):
+    from tillroll.operators.products import product_lookup_from_sheet
+    from tillroll.sources.tables import read_products
+
+    import os
+
+    folders = [sf001] + [f for f in [os.path.join(os.path.dirname(sf001), "odd")] if os.path.isdir(f)]
+    for folder in folders:
+        sheet = read_products(spark, folder)
+        direct = sorted(map(tuple, product_lookup_from_sheet(sheet).collect()), key=repr)
+        staged = sorted(map(tuple, product_lookup(clean_product_table(sheet)).collect()), key=repr)
+        assert direct == staged

@@ -109,6 +109,30 @@ def product_lookup(clean_products: DataFrame, scope: list[str] | None = None) ->
     )
 
 
+def product_lookup_from_sheet(products: DataFrame, median_price: float | None = None) -> DataFrame:
+    """The same lookup as ``product_lookup(clean_product_table(products))`` in one aggregation.
+
+    The earliest row of an id is always the kept copy of its group of exact
+    repeats, and the remaining cleaning steps work row by row, so the first raw
+    row per id can be taken first and cleaned after. Only the median needs the
+    collapsed sheet; it is computed from it unless given.
+    """
+    if median_price is None:
+        median_price = exact_median(drop_product_repeats(products), "price")
+    price = F.col("price").cast("double")
+    first = first_row_per_key(
+        products.where(F.col("product_id").isNotNull()).withColumn("price", F.when(~F.isnan(price), price)),
+        ["product_id"],
+        _order_struct(),
+        ["category", "price"],
+    )
+    return first.select(
+        F.col("product_id").cast("string").alias("_pid"),
+        F.coalesce(title_case(strip("category")), F.lit(UNKNOWN)).alias("category_standard"),
+        F.abs(F.coalesce(F.col("price"), F.lit(median_price).cast("double"))).alias("standard_price"),
+    )
+
+
 def dim_product(clean_products: DataFrame) -> DataFrame:
     """Distinct ``(product_id, product_name, category, Standard_Price)`` of the cleaned sheet."""
     return clean_products.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_transactions, flag_transactions
 from tillroll.operators.enrich import build_final_fact
-from tillroll.operators.products import clean_product_table, product_lookup
+from tillroll.operators.products import clean_product_table, product_lookup, product_lookup_from_sheet
 from tillroll.sources.tables import BUSINESS_COLUMNS, read_feeds, read_products, union_feeds
 
 
@@ -34,7 +34,9 @@ class RetailInputs:
         return clean_product_table(self.products)
 
     def lookup(self, clean_products: DataFrame | None = None) -> DataFrame:
-        return product_lookup(clean_products if clean_products is not None else self.clean_products())
+        if clean_products is not None:
+            return product_lookup(clean_products)
+        return product_lookup_from_sheet(self.products)
 
     def flagged(self) -> DataFrame:
         return flag_transactions(self.feed_rows)
