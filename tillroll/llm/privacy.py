@@ -22,7 +22,7 @@ from tillroll.llm.tables import broadcast_if_small, cut_lineage, free_name
 #: Words before and after a mention that count as its surroundings.
 CONTEXT_WORDS = 5
 #: Share of an entity's information that a term may reveal.
-DISCLOSURE = 0.8
+DISCLOSURE = 0.95
 #: Different surroundings of an entity in which a term must stand before it counts.
 LEAST_CONTEXTS = 3
 KINDS = ("email", "ip", "card", "phone")
@@ -104,7 +104,8 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
 
     With ``p(t)``, ``p(e)`` and ``p(t, e)`` the shares of texts that hold a term, an entity
     and both side by side, the term reveals ``log(p(t, e) / (p(t) p(e))) / -log(p(e))`` of the
-    entity: 1 if it never stands elsewhere. Surroundings that repeat word for word, as in
+    entity: 1 if it never stands elsewhere. A term counts as often as texts, or surroundings
+    of any entity, hold it, whichever is more. Surroundings that repeat word for word, as in
     copies and shared passages, count once.
     """
     near = found.select(F.explode("mentions").alias("m")).select(
@@ -112,17 +113,22 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
         F.array_distinct(F.concat(F.slice(F.reverse(_words(F.col("m.before"))), 1, CONTEXT_WORDS), F.slice(_words(F.col("m.after")), 1, CONTEXT_WORDS))).alias("words"),
     )
     near = cut_lineage(near.distinct())
+    total = found.count()
+
+    def revealed(n_term: Column) -> Column:
+        share, given = F.col("n_entity") / total, F.least(F.col("n_both") / n_term, F.lit(1.0))
+        return F.when(share < 1, F.log(given / share) / -F.log(share)).otherwise(0.0)
+
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    pairs = near.select("entity", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    pairs = cut_lineage(pairs.filter(F.col("n_both") >= least_contexts).join(entities, "entity"))
-    candidates = pairs.select("term").distinct()
+    words = near.select("entity", F.explode("words").alias("term"))
+    beside = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_beside"))
+    pairs = words.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= least_contexts)
+    # A term beside many entities reveals none of them, however rare it is elsewhere.
+    pairs = cut_lineage(pairs.join(entities, "entity").join(beside, "term").filter(revealed(F.col("n_beside")) >= disclosure))
+    candidates = cut_lineage(pairs.select("term").distinct())
     spoken = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    terms = spoken.join(broadcast_if_small(candidates), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = found.count()
-    share = F.col("n_entity") / total
-    given = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    revealed = F.when(share < 1, F.log(given / share) / -F.log(share)).otherwise(0.0)
-    return pairs.join(terms, "term").filter(revealed >= disclosure).select("term").distinct()
+    terms = spoken.join(broadcast_if_small(candidates), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_texts"))
+    return pairs.join(terms, "term").filter(revealed(F.greatest("n_texts", "n_beside")) >= disclosure).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
