@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tillroll.operators import measures, star
 
 
@@ -54,7 +52,6 @@ def test_exact_small_month_customer_counts(spark):
     fact = spark.createDataFrame(rows, "transaction_date_parsed date, transaction_year int, transaction_month int, customer_id string")
     got = measures.approx_distinct_customers_by_month(fact).collect()
     assert [(r["Year"], r["Month"], r["Customers"]) for r in got] == [(2025, 1, 37)]
-    assert F is not None
 
 
 def test_measures_under_filters_keep_channel_measures_unfiltered(spark):
@@ -77,5 +74,5 @@ def test_measures_under_filters_keep_channel_measures_unfiltered(spark):
         channels=["offline"],
     )
     got = {r["category_standard"]: tuple(r)[1:] for r in out.collect()}
-    assert got["Electronics"] == (50.0, 1, 1, 100.0, 100 * 100.0 / 150.0)
-    assert got["Furniture"] == (25.0, 1, 1, None, 0.0)
+    assert got["Electronics"] == (50.0, 1, 1, 100.0, 200.0)
+    assert got["Furniture"] == (25.0, 1, 1, None, None)

@@ -11,15 +11,14 @@ def test_exact_median_small_table(spark):
     assert exact_median(spark.createDataFrame([], "price double"), "price") is None
 
 
-def test_exact_median_narrowing_path_matches_statistics(spark):
+def test_exact_median_matches_statistics_with_heavy_ties(spark):
     rng = random.Random(5)
     values = [round(rng.uniform(-50, 5000), 2) for _ in range(20001)] + [42.0] * 3000
     df = spark.createDataFrame([(v,) for v in values], "price double").repartition(7)
-    # A tiny limit forces the sketch-and-narrow passes instead of the one-job path.
-    assert exact_median(df, "price", limit=200) == statistics.median(values)
+    assert exact_median(df, "price") == statistics.median(values)
     even = values[:-1]
     df2 = spark.createDataFrame([(v,) for v in even], "price double").repartition(5)
-    assert exact_median(df2, "price", limit=200) == statistics.median(even)
+    assert exact_median(df2, "price") == statistics.median(even)
 
 
 def test_number_rows_across_ranges_is_consecutive(spark):

@@ -3,7 +3,7 @@ import random
 
 import pandas as pd
 
-from tillroll.operators.tidy import clean_dimension, forward_fill, normalize_text, parse_dayfirst_dates
+from tillroll.operators.tidy import clean_dimension, forward_fill, impute_median, normalize_text, parse_dayfirst_dates
 
 
 def test_dayfirst_parse_then_forward_fill(spark):
@@ -46,3 +46,14 @@ def test_clean_dimension_order_of_steps(spark):
         (2, "Unknown", 20.0, dt.date(2025, 2, 1), 2),
         (3, "C", 5.0, dt.date(2025, 2, 1), 3),
     ]
+
+
+def test_clean_dimension_keeps_rows_that_differ_in_their_key(spark):
+    df = spark.createDataFrame([(1, "Desk", 5.0, 1), (2, "Desk", 5.0, 2), (2, "Desk", 5.0, 3)], "id int, item_name string, price double, pos int")
+    got = sorted(map(tuple, clean_dimension(df, keys=["id"], order="pos").collect()))
+    assert got == [(1, "Desk", 5.0, 1), (2, "Desk", 5.0, 2)]
+
+
+def test_median_of_whole_numbers_is_not_cut_off(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,)], "n int")
+    assert sorted(r["n"] for r in impute_median(df, ["n"]).collect()) == [1.0, 1.5, 2.0]

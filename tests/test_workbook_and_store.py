@@ -1,3 +1,5 @@
+import glob
+import os
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -112,8 +114,12 @@ def test_daily_run_writes_every_output_and_reruns_cleanly(spark, sf001, tmp_path
     assert sorted(map(tuple, csv.collect()), key=repr) == sorted(map(tuple, fact.collect()), key=repr)
     for name in ("kpi/Summary", "kpi/Total_Orders_by_City", "star/Dim_Date", "star/KPI_Summary", "quality/Null_Analysis"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
-    raw = spark.read.parquet(f"{out}/raw_snapshot")
-    feeds = [read_table(spark, sf001, n).count() for n in ("retail_data1", "retail_data2")]
-    assert raw.count() == sum(feeds)
+    for name in ("retail_data1", "retail_data2"):
+        kept, given = spark.read.parquet(f"{out}/raw/{name}"), read_table(spark, sf001, name)
+        assert kept.schema == given.schema
+        assert kept.exceptAll(given).isEmpty() and given.exceptAll(kept).isEmpty()
+    for path in {os.path.dirname(p) for p in glob.glob(f"{out}/**/*.parquet", recursive=True)}:
+        if "/raw/" not in path:
+            assert not {"email", "phone"} & set(spark.read.parquet(path).columns), path
     again = retail_etl_run(spark, sf001, out_dir=out)
     assert again.count() == expected

@@ -62,8 +62,8 @@ def exact_mean(c: Column | str) -> Column:
 
 def format_inr(c: Column | str) -> Column:
     """Indian digit grouping with the sign first: ``-Rs.1,23,45,678.90``."""
-    x = _col(c).cast("double")
-    plain = F.format_string("%.2f", round2(F.abs(x)))
+    x = _col(c).cast("decimal(38,10)")
+    plain = F.bround(F.abs(x), 2).cast("decimal(30,2)").cast("string")
     grouped = F.regexp_replace(plain, r"(\d)(?=(\d\d)*\d{3}\.)", "$1,")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, F.lit(INR_PREFIX), grouped)

@@ -13,8 +13,9 @@ Rather than filtering, :func:`flag_transactions` keeps every collapsed row and
 records why it would go, so the audit and reconciliation reports read the
 same plan the fact is built from.
 
-Scale notes. Step 1 is a hash aggregate with map-side combine, so a group of
-copies holding a large share of all rows collapses before the shuffle. Step 2
+Scale notes. Step 1 combines map-side, so a group of copies holding a large
+share of all rows collapses before the shuffle; it is a hash aggregate where the
+earliest copy's file and row aren't read, and a sort aggregate where they are. Step 2
 never windows rows by transaction id: the set of ids with a success is an
 aggregate over a three-column scan of the raw rows (combined map-side), and
 the collapsed rows probe it in one left join. Only ``failed`` rows with an id
@@ -44,7 +45,7 @@ CLEANING_STAGES = (DUPLICATE, CONFLICT, QUANTITY)
 DEFAULT_SCOPE = ["data_source"]
 
 # Columns whose hash spreads probes that must match no transaction id.
-_SPREAD_COLUMNS = ["first_drop_file", "first_row_num", "transaction_id", "customer_id", "product_id", "transaction_date"]
+_SPREAD_COLUMNS = ["transaction_id", "customer_id", "product_id", "transaction_date", "quantity", "price", "city", "phone"]
 
 
 def positive_quantity(c: Column | str = "quantity") -> Column:
@@ -81,16 +82,20 @@ def drop_exact_duplicates(
 
 
 def successful_ids(rows: DataFrame, scope: list[str] | None = None) -> DataFrame:
-    """Distinct ``(scope..., transaction_id)`` keys having a row whose normalized status is successful.
+    """Distinct ``(scope..., transaction_id)`` keys with both a successful and a failed row.
+
+    Other successful ids remove nothing, and leaving them out keeps the set small.
 
     Collapsing exact repeats never removes a status, so this can read the raw
     rows directly: a scan of three columns instead of the collapsed table.
     """
     status = normalize_lower("payment_status")
     return (
-        rows.where((status == SUCCESSFUL) & F.col("transaction_id").isNotNull())
+        rows.where(status.isin(SUCCESSFUL, FAILED) & F.col("transaction_id").isNotNull())
         .groupBy(*(scope or DEFAULT_SCOPE), "transaction_id")
-        .agg(F.lit(True).alias("_has_success"))
+        .agg(F.max(status == SUCCESSFUL).alias("_has_success"), F.max(status == FAILED).alias("_has_failure"))
+        .where("_has_success and _has_failure")
+        .drop("_has_failure")
     )
 
 

@@ -240,28 +240,16 @@ def top_city_by_year(fact: DataFrame) -> DataFrame:
     return top_cities(dated, ["Year"])
 
 
-def approx_distinct_customers_by_month(fact: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
-    """Distinct customers per dated month from a mergeable sketch, exact for small months.
+def approx_distinct_customers_by_month(fact: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct customers per dated month from one mergeable sketch a month.
 
-    Months whose estimate is under ``exact_below`` are recounted exactly from
-    their own rows only, so a small month is never off while large months stay
-    sketch-based.
+    A sketch of ``2 ** log_entries`` entries is exact below that many customers and
+    within about one per cent above.
     """
-    dated = fact.where(F.col("transaction_date_parsed").isNotNull() & F.col("customer_id").isNotNull())
-    keys = [F.col("transaction_year").alias("Year"), F.col("transaction_month").alias("Month")]
-    approx = dated.groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select("Year", "Month")
-    exact = (
-        dated.select(*keys, "customer_id")
-        .join(small, ["Year", "Month"], "left_semi")
-        .groupBy("Year", "Month")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    months = fact.where(F.col("transaction_date_parsed").isNotNull()).select(*keys).distinct()
-    return (
-        months.join(approx, ["Year", "Month"], "left")
-        .join(exact, ["Year", "Month"], "left")
-        .select("Year", "Month", F.coalesce("_exact", "_approx", F.lit(0)).cast("bigint").alias("Customers"))
+    dated = fact.where(F.col("transaction_date_parsed").isNotNull())
+    sketch = F.theta_sketch_agg("customer_id", log_entries)
+    return dated.groupBy(F.col("transaction_year").alias("Year"), F.col("transaction_month").alias("Month")).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("Customers")
     )
 
 
@@ -304,22 +292,30 @@ def _measure_columns() -> dict[str, Column]:
         ).cast("bigint"),
         "Revenue_Online": online.cast("double"),
         "Revenue_Offline": _sum(F.when(channel == "offline", revenue)).cast("double"),
-        "Online_Revenue_Pct": F.when(total == 0, F.lit(0.0)).otherwise(
-            F.coalesce(online, F.lit(0).cast(_MONEY)).cast("double") * 100 / total.cast("double")
-        ),
     }
 
 
-CHANNEL_FIXED = ("Revenue_Online", "Revenue_Offline", "Online_Revenue_Pct")
+CHANNEL_FIXED = ("Revenue_Online", "Revenue_Offline")
+ONLINE_SHARE = "Online_Revenue_Pct"
 
 
 def evaluate_measures(fact: DataFrame, names: Iterable[str], by: Iterable[str] = (), **filters) -> DataFrame:
     """Evaluate named measures per group of ``by`` under slicer ``filters`` (see :func:`slice_fact`).
 
     Channel-fixed measures are computed without the channel filter and joined
-    back on the grouping, as a dashboard would show them.
+    back on the grouping, as a dashboard would show them. The online share divides
+    online revenue by the total under all slicers, the channel's included; it is null
+    without online revenue and 0 where the total is 0.
     """
-    wanted = list(names)
+    asked = list(names)
+    if ONLINE_SHARE in asked:
+        parts = [n for n in asked if n != ONLINE_SHARE]
+        parts += [n for n in ("Total_Revenue", "Revenue_Online") if n not in parts]
+        total, online = F.coalesce("Total_Revenue", F.lit(0.0)), F.col("Revenue_Online")
+        share = F.when(online.isNotNull(), F.when(total == 0, 0.0).otherwise(online * 100 / total))
+        found = evaluate_measures(fact, parts, by, **filters)
+        return found.withColumn(ONLINE_SHARE, share).select(*by, *asked)
+    wanted = asked
     groups = list(by)
     exprs = _measure_columns()
     plain = [n for n in wanted if n not in CHANNEL_FIXED]

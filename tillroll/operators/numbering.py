@@ -20,16 +20,13 @@ def number_rows(df: DataFrame, order: list[str], name: str, rows_per_range: int
     """Add ``name`` = 1, 2, ... following ascending ``order`` (non-null keys, no ties expected)."""
     n = df.count()
     ranges = max(1, -(-n // rows_per_range))
-    if ranges == 1:
-        # Bounded: at most rows_per_range rows reach this one window partition.
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     key = F.struct(*[F.col(c) for c in order])
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / n)
+    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, n))
     sample = df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()
     step = max(1, len(sample) // ranges)
     bounds = sorted({tuple(r["k"]) for r in sample[step::step]})
-    literal = F.array(*[F.struct(*[F.lit(v).alias(c) for v, c in zip(b, order)]) for b in bounds])
-    ranged = df.withColumn("_range", F.size(F.filter(literal, lambda b: b <= key)))
+    bounds = [F.struct(*[F.lit(v).alias(c) for v, c in zip(b, order)]) for b in bounds]
+    ranged = df.withColumn("_range", sum(((b <= key).cast("int") for b in bounds), F.lit(0)))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",

@@ -18,7 +18,7 @@ def profile_table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: the SQL type name, the table's row count and column count."""
     out = None
     for name, df in tables.items():
-        fields = [(i, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)]
+        fields = [(i, f.name, f.dataType.simpleString().lower().replace("timestamp_ntz", "timestamp")) for i, f in enumerate(df.schema.fields)]
         columns = df.sparkSession.createDataFrame(fields, "_pos int, column_name string, data_type string")
         rows = df.agg(F.count(F.lit(1)).alias("rows"))
         shaped = columns.crossJoin(rows).select(

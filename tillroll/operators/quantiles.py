@@ -1,12 +1,10 @@
 """Exact and approximate medians that never gather a whole column in one task.
 
 Spark's ``median`` aggregate keeps every distinct value of the column in the
-buffer of a single final task. :func:`exact_median` instead narrows a value
-window around the middle rank with mergeable quantile sketches, counting the
-values left below the window on every pass, until the window holds few enough
-distinct values to be read as ``(value, count)`` pairs. Each pass is one or two
-distributed aggregates; only a handful of scalars and at most ``limit``
-pairs reach the driver.
+buffer of a single final task. :func:`exact_median` instead guesses the middle
+value with a mergeable quantile sketch, counts how many values lie below it, and
+narrows the window until the guess has the wanted rank. Only a handful of scalars
+reach the driver in each pass.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
 _MARGIN = 3.0 / _ACCURACY
-_MAX_PASSES = 12
 
 
 def _values(df: DataFrame, column: str) -> DataFrame:
@@ -24,58 +21,49 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _pick(pairs: list[tuple[float, int]], ranks: list[int]) -> list[float]:
-    """Values at 0-based ranks within sorted ``(value, count)`` pairs."""
-    out, seen, i = [], 0, 0
-    for r in sorted(ranks):
-        while seen + pairs[i][1] <= r:
-            seen += pairs[i][1]
-            i += 1
-        out.append(pairs[i][0])
-    return out
+def _value_at(values: DataFrame, n: int, rank: int) -> float:
+    """The value at a 0-based ``rank`` among the ``n`` rows of ``values``.
 
+    Each pass guesses the value and a narrow range around it with a quantile sketch and
+    counts exactly. The guess is the answer, or it leaves the window with all its
+    ties, so the search ends whatever the values are.
+    """
+    window, below, size = values, 0, n
+    while True:
+        share = (rank - below + 0.5) / size
+        shares = [max(0.0, share - _MARGIN), share, min(1.0, share + _MARGIN)]
+        low, guess, high = window.agg(F.percentile_approx("v", shares, _ACCURACY)).first()[0]
+        v = F.col("v")
+        seen = window.agg(
+            F.count_if(v < low).alias("low"),
+            F.count_if(v < guess).alias("less"),
+            F.count_if(v == guess).alias("same"),
+            F.count_if(v <= high).alias("high"),
+        ).first()
+        place = rank - below
+        if seen["less"] <= place < seen["less"] + seen["same"]:
+            return guess
+        if place < seen["less"]:
+            start = seen["low"] if seen["low"] <= place else 0
+            window = window.where((v < guess) & (v >= low) if start else v < guess)
+            below, size = below + start, seen["less"] - start
+        else:
+            start = seen["less"] + seen["same"]
+            end = seen["high"] if place < seen["high"] else size
+            window = window.where((v > guess) & (v <= high) if end < size else v > guess)
+            below, size = below + start, end - start
 
-def exact_median(df: DataFrame, column: str, limit: int = 50_000) -> float | None:
+
+def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of the non-null values of a column (mean of the middle two for an even count).
 
     Runs Spark jobs and returns a Python float, or ``None`` when there is no value.
     """
     values = _values(df, column)
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    # Common case, one job: few distinct values, read as (value, count) pairs.
-    head = counted.limit(limit + 1).collect()
-    if len(head) <= limit:
-        pairs = sorted((r["v"], r["c"]) for r in head)
-        n = sum(c for _, c in pairs)
-        if n == 0:
-            return None
-        ranks = sorted({(n - 1) // 2, n // 2})
-        picked = _pick(pairs, ranks)
-        return sum(picked) / len(picked)
     n = values.count()
-    ranks = sorted({(n - 1) // 2, n // 2})
-    window, below, size, margin = values, 0, n, _MARGIN
-    for _ in range(_MAX_PASSES):
-        if size <= limit or window.agg(F.approx_count_distinct("v", 0.05)).first()[0] <= limit // 2:
-            break
-        lo_f = max(0.0, (ranks[0] - below) / size - margin)
-        hi_f = min(1.0, (ranks[-1] - below) / size + margin)
-        lo, hi = window.agg(F.percentile_approx("v", [lo_f, hi_f], _ACCURACY)).first()[0]
-        stats = window.agg(
-            F.count_if(F.col("v") < lo).alias("lt"),
-            F.count_if(F.col("v").between(lo, hi)).alias("inside"),
-        ).first()
-        new_below = below + stats["lt"]
-        if not (new_below <= ranks[0] and ranks[-1] < new_below + stats["inside"]):
-            margin *= 4  # the sketch missed the ranks: retry with a wider window
-            continue
-        if stats["inside"] >= size:
-            break  # ties keep the window from shrinking; its distinct values are few
-        below, size = new_below, stats["inside"]
-        window = values.where(F.col("v").between(lo, hi))
-    pairs = [(r["v"], r["c"]) for r in window.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()]
-    picked = _pick(pairs, [r - below for r in ranks])
-    return sum(picked) / len(picked)
+    if n == 0:
+        return None
+    return sum(_value_at(values, n, rank) for rank in ((n - 1) // 2, n // 2)) / 2 if n % 2 == 0 else _value_at(values, n, n // 2)
 
 
 def approx_median(df: DataFrame, column: str, accuracy: int = _ACCURACY) -> DataFrame:

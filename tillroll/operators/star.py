@@ -44,9 +44,13 @@ FACT_TRANSACTION_COLUMNS = [
 
 
 def fact_transactions(fact: DataFrame, sort: bool = True) -> DataFrame:
-    """The 21 dashboard fact columns, renamed; sorted by date with undated rows last."""
+    """The 21 dashboard fact columns, renamed; sorted by date with undated rows last.
+
+    Rows of one date follow in the order of a hash, so that many undated rows
+    spread over tasks.
+    """
     out = fact.select(*[F.col(src).alias(dst) for src, dst in FACT_TRANSACTION_COLUMNS])
-    return out.orderBy(F.asc_nulls_last("Date")) if sort else out
+    return out.orderBy(F.asc_nulls_last("Date"), F.xxhash64(*out.columns)) if sort else out
 
 
 def dim_date(fact: DataFrame, date_col: str = "transaction_date_parsed") -> DataFrame:

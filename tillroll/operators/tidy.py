@@ -70,9 +70,9 @@ def parse_dayfirst_dates(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill nulls of each column with its exact median (see :func:`exact_median`)."""
+    """Fill nulls of each column with its exact median (see :func:`exact_median`); the columns become doubles."""
     fills = {c: exact_median(df, c) for c in columns}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items()})
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double")) for c, v in fills.items()})
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -86,19 +86,14 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order: str, rows_per_buc
     """
     n = df.count()
     buckets = max(1, -(-n // rows_per_bucket))
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        sample = df.select(order).where(F.col(order).isNotNull()).sample(False, min(1.0, buckets * 64 / n), 3)
-        values = sorted(r[0] for r in sample.collect())
-        step = max(1, len(values) // buckets)
-        bounds = sorted(set(values[step::step]))
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(order)))
+    sample = df.select(order).where(F.col(order).isNotNull()).sample(False, min(1.0, buckets * 64 / max(1, n)), 3)
+    values = sorted(r[0] for r in sample.collect())
+    step = max(1, len(values) // buckets)
+    bounds = sorted(set(values[step::step]))
+    bucket = sum((F.coalesce((F.lit(b) <= F.col(order)).cast("int"), F.lit(0)) for b in bounds), F.lit(0))
     keyed = df.withColumn("_ffb", bucket)
     within = Window.partitionBy("_ffb").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
-    if buckets == 1:
-        return filled.drop("_ffb")
     # Last non-null value of each bucket, then carried to later buckets: tables of `buckets` rows.
     tails = keyed.groupBy("_ffb").agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_tail_{c}") for c in columns]
@@ -129,18 +124,17 @@ def clean_dimension(
 ) -> DataFrame:
     """Whole-table cleaning: exact repeats, text, day-first dates, medians, forward fill, Unknown, abs.
 
-    ``keys`` are identifier columns, never filled or changed; ``order`` is the
+    ``keys`` are identifier columns, never filled or changed, and rows repeat only if they agree there too; ``order`` is the
     row-order column used to keep the first repeat and to forward-fill dates;
     ``keep`` are further columns left untouched. The median of a numeric
     column is taken after repeats are removed and before ``abs``.
     """
     fixed = [*keys, *keep, *([order] if order else [])]
-    data = [c for c in df.columns if c not in fixed]
+    compared = [c for c in df.columns if c != order]
     if order:
-        first = F.min_by(F.struct(*[F.col(c) for c in fixed if c not in data]), F.col(order))
-        deduped = df.groupBy(*data).agg(first.alias("_first")).select(*data, "_first.*").select(*df.columns)
+        deduped = df.groupBy(*compared).agg(F.min(order).alias(order)).select(*df.columns)
     else:
-        deduped = df.dropDuplicates(data)
+        deduped = df.dropDuplicates()
     texts = normalize_text(deduped, keep=fixed)
     date_columns = [c for c in _text_columns(texts) if c not in fixed and any(p in c.lower() for p in DATE_NAME_PARTS)]
     dated = parse_dayfirst_dates(texts, date_columns)

@@ -18,8 +18,9 @@ from tillroll.operators import kpi, quality, star
 from tillroll.operators.cleaning import drop_exact_duplicates
 from tillroll.operators.products import dim_product
 from tillroll.plans.retail import RetailInputs
-from tillroll.session import job_dir
+from tillroll.session import folder_tag, job_dir, shared_dir
 from tillroll.sources.sinks import bundle_row_counts, write_bundle, write_csv
+from tillroll.sources.tables import read_feeds
 
 # KPI report tables and the operator computing each from the fact.
 KPI_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -75,28 +76,28 @@ def _staged_fact(spark: SparkSession, folder: str, work: str) -> tuple[RetailInp
 
 def kpi_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the nine KPI tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "kpi_report")
+    out = out_dir or job_dir(spark, "kpi_report", folder_tag(folder))
     _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
     return bundle_row_counts(spark, write_bundle(kpi_tables(fact), out))
 
 
 def star_schema_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the five star-schema tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "star_schema_export")
+    out = out_dir or job_dir(spark, "star_schema_export", folder_tag(folder))
     _, clean_products, fact = _staged_fact(spark, folder, f"{out}/_staging")
     return bundle_row_counts(spark, write_bundle(star_tables(fact, clean_products), out))
 
 
 def data_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the four data-quality tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "data_quality_report")
+    out = out_dir or job_dir(spark, "data_quality_report", folder_tag(folder))
     inputs, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
     return bundle_row_counts(spark, write_bundle(quality_tables(inputs.feed_rows, fact), out))
 
 
 def build_final_fact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Build the final fact, write it as CSV with a header (replacing earlier output) and return it."""
-    out = out_dir or job_dir(spark, "build_final_fact")
+    out = out_dir or job_dir(spark, "build_final_fact", folder_tag(folder))
     _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
     write_csv(fact, f"{out}/final_fact_csv")
     return fact
@@ -106,23 +107,24 @@ def retail_etl_run(spark: SparkSession, folder: str, out_dir: str | None = None)
     """The whole daily run; returns the final fact as written.
 
     Fails with ``FileNotFoundError`` before writing anything when an input
-    table is missing. Outputs under ``out_dir``: ``raw_snapshot`` (both feeds
-    unchanged, for the audit), ``final_fact_csv``, ``final_fact`` (Parquet),
+    table is missing. Outputs under ``out_dir``: ``raw/<feed>`` (both feeds
+    exactly as read, for the audit; the only output with raw contacts), ``final_fact_csv``, ``final_fact`` (Parquet),
     ``kpi/<table>``, ``star/<table>`` and ``quality/<table>``, plus the
-    intermediate ``clean_products`` and ``flagged_rows`` (every collapsed row
-    with the reason it was dropped, if it was). A re-run replaces every output.
+    intermediate ``clean_products``. A re-run replaces every output.
     """
     inputs = RetailInputs.load(spark, folder)
-    out = out_dir or job_dir(spark, "retail_etl_run")
-    raw = materialize(spark, inputs.feed_rows, f"{out}/raw_snapshot")
+    out = out_dir or job_dir(spark, "retail_etl_run", folder_tag(folder))
+    for feed, rows in read_feeds(spark, folder).items():
+        materialize(spark, rows, f"{out}/raw/{feed}")
     clean_products = materialize(spark, inputs.clean_products(), f"{out}/clean_products")
-    snapshot = RetailInputs(products=inputs.products, feed_rows=raw)
-    # Collapsed and flagged rows feed both the fact and the quality report.
-    flagged = materialize(spark, snapshot.flagged(), f"{out}/flagged_rows")
-    with_lineage = snapshot.fact_from_flagged(flagged, snapshot.lookup(clean_products))
+    # Collapsed and flagged rows feed both the fact and the quality report. They hold raw
+    # contacts, so they stay in the session's checkpoint folder, not among the outputs.
+    shared_dir(spark)
+    flagged = inputs.flagged().checkpoint()
+    with_lineage = inputs.fact_from_flagged(flagged, inputs.lookup(clean_products))
     fact = materialize(spark, with_lineage.drop("first_drop_file", "first_row_num"), f"{out}/final_fact")
     write_csv(fact, f"{out}/final_fact_csv")
     write_bundle(kpi_tables(fact), f"{out}/kpi")
     write_bundle(star_tables(fact, clean_products), f"{out}/star")
-    write_bundle(quality_tables(raw, fact, collapsed=flagged), f"{out}/quality")
+    write_bundle(quality_tables(inputs.feed_rows, fact, collapsed=flagged), f"{out}/quality")
     return fact

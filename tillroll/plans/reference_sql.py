@@ -676,7 +676,7 @@ CHANNEL_MEASURES_BY_CATEGORY_SQL = with_fact(
     f"""SELECT Category, CAST(total AS DOUBLE) AS Total_Revenue, o AS Total_Orders,
   CASE WHEN o > 0 THEN CAST(total AS DOUBLE) / o END AS Avg_Order_Value, CAST(cu AS BIGINT) AS Total_Customers,
   CAST(online AS DOUBLE) AS Revenue_Online, CAST(offline AS DOUBLE) AS Revenue_Offline,
-  CASE WHEN total = 0 THEN 0 ELSE CAST(coalesce(online, 0) AS DOUBLE) * 100 / CAST(total AS DOUBLE) END
+  CASE WHEN online IS NULL THEN NULL WHEN total = 0 THEN 0 ELSE CAST(online AS DOUBLE) * 100 / CAST(total AS DOUBLE) END
     AS Online_Revenue_Pct
 FROM (SELECT category_standard AS Category, coalesce(sum(CAST(revenue AS DECIMAL(18,2))), 0) AS total,
              count(transaction_id) AS o, {_CUSTOMERS} AS cu,

@@ -8,6 +8,7 @@ without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,11 @@ def build_session(app_name: str = "tillroll", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
+def folder_tag(folder: str) -> str:
+    """A short name that differs between input folders."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for state and outputs.
 
@@ -57,8 +63,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A folder under :func:`shared_dir` for one job; ``fresh`` adds a unique run folder."""
-    base = shared_dir(spark)
+    """A folder for one job under the configured shared folder; ``fresh`` adds a unique run folder.
+
+    Without ``fresh`` it is the same in every session that has ``spark.checkpoint.dir`` set.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
     path = "/".join([base, "tillroll", *parts] + ([uuid.uuid4().hex] if fresh else []))
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)

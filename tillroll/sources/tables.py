@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,9 +61,12 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a folder; fail with ``FileNotFoundError`` when it is absent."""
     path = table_path(folder, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input table {name!r} not found at {path}")
-    return spark.read.parquet(path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"input table {name!r} not found at {path}") from error
+        raise
 
 
 def read_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
