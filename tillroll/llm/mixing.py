@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import cut_lineage
+from tillroll.llm.tables import cut_lineage, free_name
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3.0
@@ -189,12 +189,9 @@ def mix_sources(
 
 def take_mix(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of ``docs``, each repeated as often as ``copies`` of :func:`mix_sources` takes it."""
+    own_id, source, size, times, copy = (free_name(docs, n) for n in ("_id", "_source", "_size", "_copies", "_copy"))
     taken = copies.filter("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies")
+        F.col("doc_id").alias(own_id), F.col("source").alias(source), F.col("size").alias(size), F.col("copies").alias(times)
     )
-    alike = (
-        F.col("doc_id").eqNullSafe(F.col("_id"))
-        & F.col("source").eqNullSafe(F.col("_source"))
-        & (word_count(F.col("text")) == F.col("_size"))
-    )
-    return docs.join(taken, alike).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    alike = F.col("doc_id").eqNullSafe(F.col(own_id)) & F.col("source").eqNullSafe(F.col(source)) & (word_count(F.col("text")) == F.col(size))
+    return docs.join(taken, alike).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select(*docs.columns)

@@ -67,7 +67,7 @@ def find_splitters(keyed: DataFrame, shards: int = SHARDS, tolerance: float = TO
     for level in range(last):
         allowed = tolerance if _cells(level)[1] < 0 else max(tolerance, GROUP_TOLERANCE)
         open_ = [s for s in splitters if s.miss > allowed * total / shards]
-        if not open_:
+        if not open_ or not total:
             break
         rows = keyed
         if level:
