@@ -2,6 +2,7 @@ import glob
 import os
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import feed_rows, products
@@ -123,3 +124,25 @@ def test_daily_run_writes_every_output_and_reruns_cleanly(spark, sf001, tmp_path
             assert not {"email", "phone"} & set(spark.read.parquet(path).columns), path
     again = retail_etl_run(spark, sf001, out_dir=out)
     assert again.count() == expected
+
+
+def test_run_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypatch):
+    lookup = product_lookup(clean_product_table(products(spark, [(100, "a", "b", 100.0, "f", 1)])))
+    store = IncrementalFactStore(spark, str(tmp_path / "store"))
+    day1 = feed_rows(spark, [{"transaction_id": "1", "payment_status": "successful", "drop_file": "d1"}])
+    store.apply(day1, lookup)
+    both = day1.unionByName(feed_rows(spark, [{"transaction_id": "2", "payment_status": "successful", "drop_file": "d2"}]))
+    write = IncrementalFactStore._write_version
+
+    def stop_at_fact(self, name, version, rows):
+        if name == "fact":
+            raise RuntimeError("stopped")
+        return write(self, name, version, rows)
+
+    monkeypatch.setattr(IncrementalFactStore, "_write_version", stop_at_fact)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.apply(both, lookup)
+    assert [r[0] for r in store.fact().select("transaction_id").collect()] == ["1"]
+    monkeypatch.undo()
+    assert store.apply(both, lookup) == 1
+    assert sorted(r[0] for r in store.fact().select("transaction_id").collect()) == ["1", "2"]
