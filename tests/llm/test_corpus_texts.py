@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.language import LanguageModel, _Scorer, fit_languages, identify_languages
 from tillroll.llm.lengths import context_limits
@@ -78,7 +79,7 @@ def test_forward_sum_equals_all_segmentations():
     pieces = tokenizer_file("piece_bpe_32k.model")
     model = LanguageModel(["a"], np.full((32_000, 1), 1 / 32_000), pieces)
     scorer = _Scorer(model)
-    known = {p: 1 / 32_000 for p in __import__("sentencepiece").SentencePieceProcessor(model_file=pieces).id_to_piece(list(range(32_000)))}
+    known = {p: 1 / 32_000 for p in SentencePieceProcessor(model_file=pieces).id_to_piece(list(range(32_000)))}
 
     def brute(word: str) -> float:
         return 1.0 if not word else sum(known.get(word[:i], 0) * brute(word[i:]) for i in range(1, len(word) + 1))
