@@ -66,6 +66,16 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return sum(_value_at(values, n, rank) for rank in ((n - 1) // 2, n // 2)) / 2 if n % 2 == 0 else _value_at(values, n, n // 2)
 
 
+def rank_cuts(df: DataFrame, column: str, groups: int) -> list[float]:
+    """The ``groups - 1`` values that part a column's values into near equal groups by rank.
+
+    A value lies above cut ``i`` (from 1) if at least ``i / groups`` of all values are smaller.
+    """
+    values = _values(df, column)
+    n = values.count()
+    return [_value_at(values, n, -(-i * n // groups) - 1) for i in range(1, groups)] if n else []
+
+
 def approx_median(df: DataFrame, column: str, accuracy: int = _ACCURACY) -> DataFrame:
     """One-row ``median_price`` from a mergeable quantile sketch; rank error about ``1/accuracy``."""
     return _values(df, column).agg(F.percentile_approx("v", 0.5, accuracy).alias("median_price"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.money import null_if_nan
 from tillroll.functions.text import strip, title_case
 from tillroll.operators.quantiles import exact_median
 
@@ -70,9 +71,9 @@ def parse_dayfirst_dates(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill nulls of each column with its exact median (see :func:`exact_median`); the columns become doubles."""
+    """Fill nulls and NaN of each column with its exact median (see :func:`exact_median`); the columns become doubles."""
     fills = {c: exact_median(df, c) for c in columns}
-    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double")) for c, v in fills.items()})
+    return df.withColumns({c: F.coalesce(null_if_nan(c), F.lit(v).cast("double")) for c, v in fills.items()})
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -125,13 +126,14 @@ def clean_dimension(
     """Whole-table cleaning: exact repeats, text, day-first dates, medians, forward fill, Unknown, abs.
 
     ``keys`` are identifier columns, never filled or changed, and rows repeat only if they agree there too; ``order`` is the
-    row-order column used to keep the first repeat and to forward-fill dates;
+    row-order column used to keep the first repeat and to forward-fill dates, or a
+    key that orders the rows, which repeats must share;
     ``keep`` are further columns left untouched. The median of a numeric
     column is taken after repeats are removed and before ``abs``.
     """
     fixed = [*keys, *keep, *([order] if order else [])]
     compared = [c for c in df.columns if c != order]
-    if order:
+    if order and order not in keys:
         deduped = df.groupBy(*compared).agg(F.min(order).alias(order)).select(*df.columns)
     else:
         deduped = df.dropDuplicates()
@@ -140,7 +142,8 @@ def clean_dimension(
     dated = parse_dayfirst_dates(texts, date_columns)
     numeric = _numeric_columns(dated, exclude=fixed)
     imputed = impute_median(dated, numeric)
-    if order and date_columns:
-        imputed = forward_fill(imputed, date_columns, order)
+    times = [f.name for f in imputed.schema.fields if isinstance(f.dataType, T.DatetimeType) and f.name not in fixed]
+    if order and times:
+        imputed = forward_fill(imputed, times, order)
     text_columns = [c for c in _text_columns(imputed) if c not in fixed]
     return abs_negatives(fill_unknown(imputed, text_columns), numeric)
