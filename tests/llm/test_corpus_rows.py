@@ -85,6 +85,7 @@ def test_pieces_hold_every_token(odd_docs, no_docs):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_ids(name):
     texts = ["a   b\n\n c\x1c\x1c d. 'tis 's. don't x² é\n.", "'s  's　 x  \t", "", " .́ a.́", "ΣΑΣ <|endoftext|>b", None]
+    texts += ["one, one. one?! ONE... x², e\u0301, a<|endoftext|>, it's, ... .a. one\n,", "one one, ΣΑΣ."]
     path = tokenizer_file(name)
     for most in (1, 1000):
         got = PayloadEncoder(path, most).encode(texts)

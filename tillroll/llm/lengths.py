@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import cut_lineage
-from tillroll.llm.tokens import PayloadEncoder, texts_of
+from tillroll.llm.tokens import shared_encoder, texts_of
 
 #: Lengths that one task sums up together.
 _BAND = 1024
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = PayloadEncoder(tokenizer)
+    encoder = shared_encoder(tokenizer)
     for batch in batches:
         for _, texts in texts_of(batch, "text"):
             yield pa.record_batch({"length": pa.array([len(x) // 4 for x in encoder.encode(texts)], pa.int64())})

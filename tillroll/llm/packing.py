@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.tables import cut_lineage
-from tillroll.llm.tokens import PayloadEncoder, texts_of
+from tillroll.llm.tokens import shared_encoder, texts_of
 
 SEQUENCE_LENGTH = 2048
 BLOCK_PIECES = 20_000
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = PayloadEncoder(tokenizer)
+    encoder = shared_encoder(tokenizer)
     step = 4 * capacity
     for batch in batches:
         for part, texts in texts_of(batch, "text"):

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tokens import PayloadEncoder, texts_of
+from tillroll.llm.tokens import shared_encoder, texts_of
 
 #: Ids after which a shard ends, at the next new key.
 SHARD_IDS = 1_000_000
@@ -106,7 +106,7 @@ def _shard_row(part: int, shard: int, keys: list[int | None], payloads: list[byt
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch], tokenizer: str, shard_ids: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, shard = PayloadEncoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder, part, shard = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
     keys, payloads, size = [], [], 0
     for batch in batches:
         for rows, texts in texts_of(batch, "text"):

@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it. Pre-tokenizers join no text across the start of white space,
 #: so these pieces can be encoded apart.
 _UNITS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Marks that pre-tokenizers part from a letter before them, where white space or the end follows.
+_MARKS = ".,;:!?#$%&*"
+_LETTERS = frozenset(map(chr, (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x180))))
 END_ID = 0
 _END = array("I", [END_ID]).tobytes()
 
@@ -29,26 +33,44 @@ class PayloadEncoder:
     """Encodes texts with a byte-pair tokenizer, remembering the ids of words it has met.
 
     Words repeat, so most of a text is looked up rather than encoded again. At
-    ``most_words`` remembered words the memory starts afresh, which bounds it.
+    ``most_words`` words the memory becomes the old one and a new one starts, into which
+    words move when they are met again; the two bound what is held.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._most_words = most_words
         self._known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def _learn(self, units: list[str]) -> None:
+        """Remember the ids of ``units``, from the old memory where it has them."""
+        known, old = self._known, self._old
+        known.update((u, old[u]) for u in units if u in old)
+        fresh = [u for u in units if u not in known]
+        for unit, found in zip(fresh, self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
+            known[unit] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids (null: none) followed by the end id."""
         units = [_UNITS.findall(t or "") for t in texts]
-        known = self._known
+        if len(self._known) > self._most_words:
+            self._old, self._known = self._known, {}
+        known, old = self._known, self._old
         fresh = [u for u in set(chain.from_iterable(units)) if u not in known]
-        for unit, found in zip(fresh, self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            known[unit] = array("I", found.ids).tobytes()
-        payloads = [b"".join([known[u] for u in own]) + _END for own in units]
-        if len(known) > self._most_words:
-            self._known = {}
-        return payloads
+        # A word is encoded once, whatever marks end it.
+        marked = [(u, word, u[len(word) :]) for u in fresh if u not in old and (word := u.rstrip(_MARKS)) != u and word[-1:] in _LETTERS and word]
+        ended = {u for u, _, _ in marked}
+        self._learn(list({*(u for u in fresh if u not in ended), *(w for _, w, _ in marked), *(m for _, _, m in marked)}))
+        known.update((u, known[word] + known[marks]) for u, word, marks in marked)
+        return [b"".join([known[u] for u in own]) + _END for own in units]
+
+
+@cache
+def shared_encoder(path: str) -> PayloadEncoder:
+    """The encoder that all tasks of one Python worker use in turn, so that later ones know the words of earlier ones."""
+    return PayloadEncoder(path)
 
 
 def texts_of(batch: pa.RecordBatch, column: str, size: int = 500) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
