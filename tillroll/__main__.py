@@ -25,6 +25,7 @@ JOB_MODULES = [
     "tillroll.plans.quality_jobs",
     "tillroll.plans.dashboard_jobs",
     "tillroll.plans.audit_jobs",
+    "tillroll.plans.insight_jobs",
     "tillroll.plans.workbook_jobs",
     "tillroll.plans.pipeline",
 ]
