@@ -38,6 +38,18 @@ def test_near_duplicates_find_copies_and_edits_only(spark, odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_near_copies_are_found_among_pages_of_one_template(spark):
+    # Made-up pages: 200 words are the same on all, 30 are a page's own, and each page has a copy with three edits.
+    template, rows = " ".join(f"t{i}" for i in range(200)), []
+    for page in range(400):
+        own = [f"p{page}w{i}" for i in range(30)]
+        rows.append((2 * page, f"{template} {' '.join(own)}"))
+        own[5] = own[15] = own[25] = f"edit{page}"
+        rows.append((2 * page + 1, f"{template} {' '.join(own)}"))
+    classes = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in classes)
+
+
 def test_counts_match_a_plain_reading():
     text = "a b c\nx # y\na b c\n\n\na b c d"
     # The window "a b c" stands three times.

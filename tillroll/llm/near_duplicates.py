@@ -5,7 +5,8 @@ so far. For each of several random orders the sketch takes the few smallest shin
 and keeps them in text order. Texts that are a few edits apart often agree on all of
 them and in order, while texts that merely share words, or hold the same passages
 rearranged, seldom do. Whoever agrees on one entry is a candidate, and an alignment
-within the band that the threshold allows decides.
+within the band that the threshold allows decides. Large groups of candidates are first
+joined through one member, and what that leaves apart is compared by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ SIMILARITY = 0.8
 #: Entries of a sketch, and shingles in each. Texts at the threshold agree on an entry with
 #: probability 0.8 ** 4, and on none of 20 once in 38,000 pairs.
 ENTRIES, CHOSEN = 20, 4
-#: How often every group of candidates draws a hub.
-ROUNDS = 2
+#: Counters that tell rare shingles from common ones.
+COUNTERS = 1 << 18
+#: Shingles that a task keeps for further comparisons of their texts.
+REMEMBERED = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -108,14 +111,23 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    known: dict[int, np.ndarray] = {}
+    held = 0
+
+    def of(doc: int, text: str) -> np.ndarray:
+        nonlocal held
+        if doc not in known:
+            if held > REMEMBERED:
+                known.clear()
+                held = 0
+            known[doc] = shingles(text)
+            held += len(known[doc])
+        return known[doc]
+
     for batch in batches:
         for part, hubs in texts_of(batch, "hub_text"):
-            known: dict[int, np.ndarray] = {}
-            alike = []
-            for hub, hub_text, text in zip(part.column("a").to_pylist(), hubs, part.column("text").to_pylist(), strict=True):
-                if hub not in known:
-                    known = {hub: shingles(hub_text)}
-                alike.append(aligned_similarity(known[hub], shingles(text), least) >= least)
+            rows = zip(part.column("a").to_pylist(), hubs, part.column("b").to_pylist(), part.column("text").to_pylist(), strict=True)
+            alike = [aligned_similarity(of(a, hub_text), of(b, text), least) >= least for a, hub_text, b, text in rows]
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(alike)], ["a", "b", "alike"])
 
 
@@ -129,13 +141,70 @@ def _verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(lambda batches: _align_batches(batches, least), "a long, b long, alike boolean")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS) -> DataFrame:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, "i8")
+    for batch in batches:
+        for _, texts in texts_of(batch, "text"):
+            for text in texts:
+                counts += np.bincount((shingles(text) % np.uint64(COUNTERS)).astype("i8"), minlength=COUNTERS)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def rarest(labelled: np.ndarray, counts: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The rarest shingles of a text, as many as it takes to share one with any text that is ``least`` alike.
+
+    Such a text lacks at most ``1 - least`` of the shingles, so one more than that can't all be missing.
+    """
+    order = np.lexsort((labelled, counts[(labelled % np.uint64(len(counts))).astype("i8")]))
+    return labelled[order[: int((1 - least) * len(labelled) + 1e-9) + 1]]
+
+
+def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, texts in texts_of(batch, "text"):
+            if not texts:
+                continue
+            found = [shingles(t) for t in texts]
+            rare = [rarest(x, counts, least) for x in found]
+            row = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
+            place = np.concatenate([np.arange(len(x)) for x in rare])
+            size = np.array([len(x) for x in found])[row]
+            columns = [*(part.column(c).take(pa.array(row)) for c in ("id", "component")), pa.array(np.concatenate(rare).view("i8")), pa.array(place), pa.array(size)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "component", "shingle", "place", "size"])
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of ``texts`` (id, component, text) in different components that may be ``least`` alike.
+
+    In one order of all shingles, rarest first, two texts that are alike share the first one so
+    early that enough are left behind it in both. No such pair is missed, however many texts
+    share the common ones.
+    """
+    counted = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, "i8")
+    counts[counted["slot"].astype("i8")] = counted["n"]
+    rare = cut_lineage(texts.mapInArrow(lambda batches: _rarest_batches(batches, counts, least), "id long, component long, shingle long, place long, size long"))
+    # Members of the component that a shingle is most common in need no comparison with each other.
+    held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = held.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components"))
+    rare = cut_lineage(rare.join(main.filter("components > 1"), "shingle").drop("components"))
+    x, y = rare.filter("component <> main").alias("x"), rare.alias("y")
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    enough = left >= least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & enough)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
     Equal texts are one from the start. Candidates that agree on a sketch entry, or on two
     in a row, meet there through a hub, the member that comes first in a random order, so a
-    large group costs as many comparisons as it has members. Each further round draws new
-    hubs for the members that are not yet in their hub's class.
+    large group of copies costs as many comparisons as it has members. Where that leaves
+    candidates in different classes, as among pages that share a long template, every pair
+    that can be alike by its rarest shingles is compared.
 
     Returns doc_id and class_id, the smallest doc_id of the class. A text without words
     is like no other. Rows that share a doc_id count as one document; a null doc_id has a
@@ -159,22 +228,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, rounds: int
     members = cut_lineage(members.join(shared, "bucket"))
 
     texts = rows.select("id", "text").filter("id is not null")
-    links = tried = None
-    for turn in range(rounds):
-        own = members.select("id").distinct()
-        if links is None:
-            classes = own.withColumn("component", F.col("id"))
-        else:
-            classes = own.join(connected_components(links), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-        placed = members.join(classes, "id")
-        hubs = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("hub"))
-        pairs = placed.join(hubs, "bucket").filter(F.col("component") != F.col("hub.component"))
-        pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = cut_lineage(_verify(cut_lineage(pairs), texts, similarity))
-        tried = found.select("a", "b") if tried is None else tried.unionByName(found.select("a", "b"))
-        links = found.filter("alike").select("a", "b") if links is None else links.unionByName(found.filter("alike").select("a", "b"))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("hub"))
+    pairs = members.join(hubs, "bucket").filter("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+    links = cut_lineage(_verify(cut_lineage(pairs.distinct()), texts, similarity).filter("alike").select("a", "b"))
+
+    joined = connected_components(links)
+    placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    apart = cut_lineage(placed.join(split, "bucket", "left_semi").select("id", "component").distinct())
+    pairs = _pairs_by_rare_shingles(texts.join(broadcast_if_small(apart), "id"), similarity)
+    links = links.unionByName(_verify(cut_lineage(pairs), texts, similarity).filter("alike").select("a", "b"))
     grouped = connected_components(links.unionByName(copies))
     return docs.select("doc_id").join(grouped, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", F.col("doc_id").cast("long")).alias("class_id"))
 
