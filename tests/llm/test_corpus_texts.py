@@ -87,6 +87,15 @@ def test_personal_data_by_form_and_by_what_gives_it_away(spark, odd_docs, no_doc
     assert hide_personal_data(odd_docs).columns == odd_docs.columns and hide_personal_data(no_docs).count() == 0
 
 
+def test_names_in_repeated_texts_and_signatures_are_hidden(spark):
+    # Made-up signature with the same words around the address in every text; one text has many copies.
+    sign = "please write soon to our friend Quillonby quill@mail.example.org with all your news and questions"
+    common = sign.replace("Quillonby quill@mail.example.org ", "")
+    rows = [(i, f"{prose(i, 20)} {sign}") for i in [1, 2, 3, *[4] * 30]] + [(100 + i, f"{prose(i, 20)} {common}") for i in range(60)]
+    hidden = hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id < 100").collect()
+    assert len(hidden) == 33 and all(r["text"].endswith(sign.replace("Quillonby quill@mail.example.org", "[TERM] [EMAIL]")) for r in hidden)
+
+
 def test_forward_sum_equals_all_segmentations():
     pieces = tokenizer_file("piece_bpe_32k.model")
     model = LanguageModel(["a"], np.full((32_000, 1), 1 / 32_000), pieces)

@@ -23,7 +23,7 @@ from tillroll.llm.tables import broadcast_if_small, cut_lineage, free_name
 CONTEXT_WORDS = 5
 #: Share of an entity's information that a term may reveal.
 DISCLOSURE = 0.95
-#: Different surroundings of an entity in which a term must stand before it counts.
+#: Different texts in which a term must stand beside an entity before it counts.
 LEAST_CONTEXTS = 3
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
@@ -104,11 +104,13 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
 
     With ``p(t)``, ``p(e)`` and ``p(t, e)`` the shares of texts that hold a term, an entity
     and both side by side, the term reveals ``log(p(t, e) / (p(t) p(e))) / -log(p(e))`` of the
-    entity: 1 if it never stands elsewhere. A term counts as often as texts, or surroundings
-    of any entity, hold it, whichever is more. Surroundings that repeat word for word, as in
-    copies and shared passages, count once.
+    entity: 1 if it never stands elsewhere. Equal texts count once for all three, while a
+    passage that different texts share, such as a signature, counts once for each. Copies do
+    count among all texts, which can only raise what a term reveals.
     """
-    near = found.select(F.explode("mentions").alias("m")).select(
+    texts = found.select(F.xxhash64("text").alias("digest"), "text", "mentions")
+    near = texts.select("digest", F.explode("mentions").alias("m")).select(
+        "digest",
         F.lower("m.value").alias("entity"),
         F.array_distinct(F.concat(F.slice(F.reverse(_words(F.col("m.before"))), 1, CONTEXT_WORDS), F.slice(_words(F.col("m.after")), 1, CONTEXT_WORDS))).alias("words"),
     )
@@ -119,15 +121,15 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
         share, given = F.col("n_entity") / total, F.least(F.col("n_both") / n_term, F.lit(1.0))
         return F.when(share < 1, F.log(given / share) / -F.log(share)).otherwise(0.0)
 
-    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = near.select("entity", F.explode("words").alias("term"))
-    beside = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_beside"))
+    entities = near.select("digest", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    words = near.select("digest", "entity", F.explode("words").alias("term")).distinct()
+    beside = words.select("digest", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_beside"))
     pairs = words.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= least_contexts)
     # A term beside many entities reveals none of them, however rare it is elsewhere.
     pairs = cut_lineage(pairs.join(entities, "entity").join(beside, "term").filter(revealed(F.col("n_beside")) >= disclosure))
     candidates = cut_lineage(pairs.select("term").distinct())
-    spoken = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
-    terms = spoken.join(broadcast_if_small(candidates), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_texts"))
+    spoken = texts.select("digest", F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    terms = spoken.join(broadcast_if_small(candidates), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_texts"))
     return pairs.join(terms, "term").filter(revealed(F.greatest("n_texts", "n_beside")) >= disclosure).select("term").distinct()
 
 
