@@ -96,6 +96,13 @@ def test_names_in_repeated_texts_and_signatures_are_hidden(spark):
     assert len(hidden) == 33 and all(r["text"].endswith(sign.replace("Quillonby quill@mail.example.org", "[TERM] [EMAIL]")) for r in hidden)
 
 
+def test_short_names_are_hidden(spark):
+    # Made-up contact with a name of two letters.
+    rows = [(i, f"{prose(i, 20)} ask Ng ng@mail.example.org today") for i in range(4)] + [(100 + i, f"{prose(i, 20)} ask today") for i in range(60)]
+    hidden = hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id < 100").collect()
+    assert len(hidden) == 4 and all(r["text"].endswith("ask [TERM] [EMAIL] today") for r in hidden)
+
+
 def test_forward_sum_equals_all_segmentations():
     pieces = tokenizer_file("piece_bpe_32k.model")
     model = LanguageModel(["a"], np.full((32_000, 1), 1 / 32_000), pieces)

@@ -96,7 +96,12 @@ def _mentions(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 2)
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
+
+
+def _first_words(words: Column) -> Column:
+    """The first :data:`CONTEXT_WORDS` words, and as many of three letters or more, so that short ones displace none."""
+    return F.concat(F.slice(words, 1, CONTEXT_WORDS), F.slice(F.filter(words, lambda w: F.length(w) > 2), 1, CONTEXT_WORDS))
 
 
 def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
@@ -112,7 +117,7 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
     near = texts.select("digest", F.explode("mentions").alias("m")).select(
         "digest",
         F.lower("m.value").alias("entity"),
-        F.array_distinct(F.concat(F.slice(F.reverse(_words(F.col("m.before"))), 1, CONTEXT_WORDS), F.slice(_words(F.col("m.after")), 1, CONTEXT_WORDS))).alias("words"),
+        F.array_distinct(F.concat(_first_words(F.reverse(_words(F.col("m.before")))), _first_words(_words(F.col("m.after"))))).alias("words"),
     )
     near = cut_lineage(near.distinct())
     total = found.count()
