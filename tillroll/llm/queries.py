@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.fingerprints import simhash_components
 from tillroll.llm.language import fit_languages, identify_languages
 from tillroll.llm.lengths import context_limits, length_histogram
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_pieces, token_pieces
+from tillroll.llm.phrases import collocations
 from tillroll.llm.privacy import KINDS, describe_spans, find_personal_data
 from tillroll.llm.quality import judge_documents
 from tillroll.llm.sharding import shard_documents
 from tillroll.llm.tables import read_table
 from tillroll.llm.token_store import read_token_store, write_token_store
 from tillroll.llm.tokens import tokenizer_file
+from tillroll.llm.whitening import fit_whitening, fixed_point, identity_error, whiten
 from tillroll.session import job_dir
 
 
@@ -82,3 +85,34 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def context_limit_costs(spark: SparkSession, folder: str) -> DataFrame:
     """For every encoded length as a context limit: documents and tokens kept, cut and beyond."""
     return context_limits(length_histogram(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest doc_id that it is linked to: doc_id, fingerprint, component_id."""
+    return simhash_components(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight leading components, one row for each, with how far it lies from the mean."""
+    rows = fixed_point(read_table(spark, folder, "embeddings"))
+    model = fit_whitening(rows)
+    sums = F.array(*map(F.lit, model.sums.tolist())).cast("array<long>")
+    shares = F.array(*map(F.lit, (model.values / (model.trace or 1)).tolist())).cast("array<double>")
+    apart = F.zip_with("x", sums, lambda x, s: (model.n * x - s) * (model.n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation")
+    placed = whiten(rows, model).select("vec_id", deviation, F.posexplode("whitened").alias("place", "whitened"))
+    component = F.col("place") + 1
+    return placed.select(
+        "vec_id",
+        component.alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations(read_table(spark, folder, "documents"))
