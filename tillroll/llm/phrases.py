@@ -34,7 +34,7 @@ REPORTED = 2000
 #: Bits of the bitmap of frequent phrases: 16 MB.
 SIEVE_BITS = 1 << 27
 #: Bytes of text that are split together.
-_BLOCK = 4 << 20
+_BLOCK = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _BREAKS = tuple(bytes([mark]) for mark in b".,;:!?\n\x0b\x0c\r")
 _BITMAP_BYTES = 4096
