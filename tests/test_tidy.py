@@ -2,7 +2,9 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from tillroll.operators.numbering import number_rows
 from tillroll.operators.tidy import clean_dimension, forward_fill, impute_median, normalize_text, parse_dayfirst_dates
 
 
@@ -14,17 +16,26 @@ def test_dayfirst_parse_then_forward_fill(spark):
     assert got == [None, dt.date(2026, 4, 3), dt.date(2026, 4, 3), dt.date(2026, 4, 3)]
 
 
-def test_forward_fill_across_buckets_matches_pandas(spark):
+def test_forward_fill_across_ranges_matches_pandas(spark):
     rng = random.Random(11)
     values = [rng.choice([None, None, None, rng.randint(0, 99)]) for _ in range(4000)]
     values[:7] = [None] * 7
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "pos bigint, v bigint").repartition(5)
-    filled = forward_fill(df, ["v"], "pos", rows_per_bucket=300)
+    filled = forward_fill(df, ["v"], "pos", rows_per_range=300)
     got = [r["v"] for r in filled.orderBy("pos").collect()]
     expected = pd.Series(values, dtype="Int64").ffill().tolist()
     assert got == [None if pd.isna(x) else int(x) for x in expected]
 
 
+def test_forward_fill_and_numbering_over_thousands_of_ranges(spark):
+    rows = spark.range(10_500).select(F.col("id").alias("pos"), F.when(F.col("id") % 2_500 == 7, F.col("id")).alias("v"))
+    filled = forward_fill(rows.repartition(3), ["v"], "pos", rows_per_range=7)
+    expected = F.when(F.col("pos") >= 7, F.floor((F.col("pos") - 7) / 2_500) * 2_500 + 7)
+    assert filled.count() == 10_500 and filled.where(~F.col("v").eqNullSafe(expected)).count() == 0
+    numbered = number_rows(rows.repartition(3), ["pos"], "number", rows_per_range=7)
+    assert numbered.count() == 10_500 and numbered.where("number <> pos + 1").count() == 0
+
+
 def test_normalize_text_title_cases_label_columns_only(spark):
     df = spark.createDataFrame([(" home appliances ", "  a-b  ")], "category string, code string")
     assert normalize_text(df).first() == ("Home Appliances", "a-b")

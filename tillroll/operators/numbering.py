@@ -1,41 +1,21 @@
-"""Consecutive row numbers in a global sort order, without a single-task window.
-
-``row_number().over(Window.orderBy(...))`` moves every row into one partition.
-:func:`number_rows` instead cuts the key space into ranges with boundaries read
-from a small sample, numbers rows inside each range with a window partitioned
-by the range, and adds the count of all earlier ranges. Each range holds about
-``rows_per_range`` rows, and only the sample and one count per range are small
-enough to travel to the driver or be broadcast.
-"""
+"""Consecutive row numbers in a global sort order, without a single-task window."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SAMPLES_PER_RANGE = 64
+from tillroll.operators.ranges import PLACE, in_ranges, position_of_place, range_of_place
+
 
+def number_rows(df: DataFrame, order: list[str], name: str, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ascending ``order`` (non-null keys, no ties expected).
 
-def number_rows(df: DataFrame, order: list[str], name: str, rows_per_range: int = 1_000_000, seed: int = 17) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ascending ``order`` (non-null keys, no ties expected)."""
-    n = df.count()
-    ranges = max(1, -(-n // rows_per_range))
-    key = F.struct(*[F.col(c) for c in order])
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(1, n))
-    sample = df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()
-    step = max(1, len(sample) // ranges)
-    bounds = sorted({tuple(r["k"]) for r in sample[step::step]})
-    bounds = [F.struct(*[F.lit(v).alias(c) for v, c in zip(b, order)]) for b in bounds]
-    ranged = df.withColumn("_range", sum(((b <= key).cast("int") for b in bounds), F.lit(0)))
+    A row's number is its position in its range plus the rows of all earlier ranges.
+    """
+    ranged = in_ranges(df, order, rows_per_range).withColumn("_range", range_of_place())
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (
-        ranged.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_range")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_within")).cast("int"))
-        .drop("_range", "_within", "_offset")
-    )
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    number = (F.col("_offset") + position_of_place() + 1).cast("int")
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(name, number).drop("_range", "_offset", PLACE)

@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from tillroll.functions.money import null_if_nan
 from tillroll.functions.text import strip, title_case
 from tillroll.operators.quantiles import exact_median
+from tillroll.operators.ranges import PLACE, in_ranges, range_of_place
+from tillroll.session import checkpointed
 
 # Name fragments of text columns that are title-cased, and of date columns.
 TITLE_NAME_PARTS = ("category", "region", "status", "type", "name")
@@ -76,37 +78,23 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(null_if_nan(c), F.lit(v).cast("double")) for c, v in fills.items()})
 
 
-def forward_fill(df: DataFrame, columns: Sequence[str], order: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def forward_fill(df: DataFrame, columns: Sequence[str], order: str, rows_per_range: int = 1_000_000) -> DataFrame:
     """Fill nulls with the last non-null value of earlier rows in ``order``; leading nulls stay.
 
-    Rows are cut into buckets of consecutive ``order`` values (bounds from a
-    small sample), filled inside each bucket with a window partitioned by the
-    bucket, and the remaining leading nulls of a bucket take the last value of
-    the nearest earlier bucket that has one, from a per-bucket summary whose
-    size is the number of buckets.
+    Rows are dealt into ranges of consecutive ``order`` values and filled within each. What
+    is still null at the start of a range takes the last value of the nearest earlier range
+    that has one, from a summary with one row for each range.
     """
-    n = df.count()
-    buckets = max(1, -(-n // rows_per_bucket))
-    sample = df.select(order).where(F.col(order).isNotNull()).sample(False, min(1.0, buckets * 64 / max(1, n)), 3)
-    values = sorted(r[0] for r in sample.collect())
-    step = max(1, len(values) // buckets)
-    bounds = sorted(set(values[step::step]))
-    bucket = sum((F.coalesce((F.lit(b) <= F.col(order)).cast("int"), F.lit(0)) for b in bounds), F.lit(0))
-    keyed = df.withColumn("_ffb", bucket)
-    within = Window.partitionBy("_ffb").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = keyed.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
-    # Last non-null value of each bucket, then carried to later buckets: tables of `buckets` rows.
-    tails = keyed.groupBy("_ffb").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_tail_{c}") for c in columns]
-    )
-    carry_window = Window.orderBy("_ffb").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tails.select(
-        "_ffb", *[F.last(f"_tail_{c}", ignorenulls=True).over(carry_window).alias(f"_carry_{c}") for c in columns]
-    )
-    joined = filled.join(F.broadcast(carried), "_ffb", "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in columns}).drop(
-        "_ffb", *[f"_carry_{c}" for c in columns]
+    ranged = in_ranges(df, [order], rows_per_range).withColumn("_range", range_of_place())
+    within = Window.partitionBy("_range").orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranged.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(PLACE))).alias(f"_last_{c}") for c in columns]
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_range").agg(*last).select(
+        "_range", *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carried_{c}") for c in columns]
     )
+    joined = filled.join(F.broadcast(carried), "_range")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_carried_{c}")) for c in columns}).select(*df.columns)
 
 
 def fill_unknown(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,7 +125,8 @@ def clean_dimension(
         deduped = df.groupBy(*compared).agg(F.min(order).alias(order)).select(*df.columns)
     else:
         deduped = df.dropDuplicates()
-    texts = normalize_text(deduped, keep=fixed)
+    # The medians and the fill read the rows many times; repeats are removed once.
+    texts = normalize_text(checkpointed(deduped), keep=fixed)
     date_columns = [c for c in _text_columns(texts) if c not in fixed and any(p in c.lower() for p in DATE_NAME_PARTS)]
     dated = parse_dayfirst_dates(texts, date_columns)
     numeric = _numeric_columns(dated, exclude=fixed)

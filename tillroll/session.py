@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at run time; UTC keeps dates independent of hosts.
@@ -62,6 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that neither reuse nor a lost executor computes it again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder for one job under the configured shared folder; ``fresh`` adds a unique run folder.
 
