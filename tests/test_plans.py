@@ -65,10 +65,10 @@ def test_no_python_rows_and_no_single_partition_funnel(spark, sf001, job):
 
 
 def test_star_join_windows_only_the_city_dimension(spark, sf001):
-    # Only distinct cities and the counts of their ranges meet in one partition; fact rows never do.
+    # Only the counts of the ranges of distinct cities meet in one partition; fact rows never do.
     plan = physical_plan(star_jobs.star_joined_fact(spark, sf001))
     windows = unpartitioned_windows(plan)
-    assert all("row_number() windowspecdefinition(City#" in w or "AS _offset#" in w for w in windows)
+    assert all("windowspecdefinition(_range#" in w for w in windows)
 
 
 def test_feed_scans_read_only_needed_columns(spark, sf001):

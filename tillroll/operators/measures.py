@@ -338,3 +338,41 @@ def evaluate_measures(fact: DataFrame, names: Iterable[str], by: Iterable[str] =
         else:
             result = result.crossJoin(channel_free)
     return result.select(*groups, *wanted)
+
+
+def measures_by_month(fact: DataFrame, year: int, **filters) -> DataFrame:
+    """All ten dashboard measures for each month of ``year`` under slicer ``filters`` (see :func:`slice_fact`).
+
+    The year only chooses the months shown: growth in January looks at December before, and
+    every month of the year that lies between the first and the last month of ``fact`` has a
+    row. Channel measures set the channel themselves. Without rows in a month, counts, growth
+    and online share are 0 and ``Top_Cities`` is empty; the other measures are null.
+    ``Top_Cities`` lists all cities with the month's highest revenue, null first.
+    """
+    month = month_index(F.col("transaction_year"), F.col("transaction_month"))
+    spine = month_spine(fact).where(F.col("Year") == year)
+    shown = fact.where(month.between(year * 12 - 1, year * 12 + 11)).withColumn("_idx", month)
+    names = ["Total_Revenue", "Total_Orders", "Avg_Order_Value", "Total_Customers", "Revenue_Online", "Revenue_Offline"]
+    found = evaluate_measures(shown, names, by=["_idx"], **filters)
+    prior = found.select((F.col("_idx") + 1).alias("_idx"), F.col("Total_Revenue").alias("_prior"))
+    best = top_cities(slice_fact(shown, **filters), ["_idx"]).groupBy("_idx").agg(
+        F.transform(F.array_sort(F.collect_set(F.struct(F.col("City").isNotNull().alias("named"), "City"))), lambda c: c["City"]).alias("Top_Cities")
+    )
+    rows = spine.join(found, "_idx", "left").join(prior, "_idx", "left").join(best, "_idx", "left")
+    revenue, online, prior_revenue = F.coalesce("Total_Revenue", F.lit(0.0)), F.col("Revenue_Online"), F.col("_prior")
+    share = F.when(F.col("Total_Revenue").isNull(), 0.0).when(online.isNotNull(), F.when(revenue == 0, 0.0).otherwise(online * 100 / revenue))
+    growth = F.when(prior_revenue.isNull() | (prior_revenue == 0), 0.0).otherwise((revenue - prior_revenue) / prior_revenue * 100)
+    to_date = F.sum(revenue.cast(_MONEY)).over(Window.partitionBy("Year").orderBy("Month")).cast("double")
+    return rows.select(
+        "Month",
+        "Total_Revenue",
+        F.coalesce("Total_Orders", F.lit(0)).alias("Total_Orders"),
+        "Avg_Order_Value",
+        F.coalesce("Total_Customers", F.lit(0)).alias("Total_Customers"),
+        online,
+        "Revenue_Offline",
+        share.alias("Online_Revenue_Pct"),
+        growth.alias("Growth_Pct"),
+        F.coalesce("Top_Cities", F.array().cast("array<string>")).alias("Top_Cities"),
+        to_date.alias("YTD_Revenue"),
+    )

@@ -8,14 +8,18 @@ distinct city and is numbered with :func:`number_rows`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_day_of_week, month_name, quarter_label
-from tillroll.functions.money import exact_total, format_count, format_inr
+from tillroll.functions.money import exact_sum, exact_total, format_count, format_inr
 from tillroll.operators.kpi import top_by_revenue_per_dimension
 from tillroll.operators.numbering import number_rows
 from tillroll.operators.tables import key_value_rows
+from tillroll.session import checkpointed
 
 # Fact columns of the dashboard fact table: (source column, published name).
 FACT_TRANSACTION_COLUMNS = [
@@ -102,17 +106,68 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     return key_value_rows(totals.crossJoin(tops), items, "KPI_Name", "KPI_Value")
 
 
-def star_joined_fact(fact: DataFrame, product_first: DataFrame, cities: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows joined many-to-one to product, city and date dimensions.
+@dataclass(frozen=True)
+class StarSchema:
+    """The dashboard fact and its dimensions, linked many-to-one on ``product_id``, ``Date`` and ``city``.
+
+    ``fact`` has the columns of :func:`fact_transactions`, ``products`` those of
+    :func:`~tillroll.operators.products.dim_product` with one row for each id, ``dates`` those of :func:`dim_date` and
+    ``cities`` those of :func:`dim_city`.
+    """
 
-    ``product_first`` holds one row per product id with ``_pid`` (id as text) and
-    ``category_standard``; ``cities`` is :func:`dim_city` and ``dates`` :func:`dim_date`.
+    fact: DataFrame
+    products: DataFrame
+    dates: DataFrame
+    cities: DataFrame
+
+    def where(self, date: Column | None = None, product: Column | None = None, city: Column | None = None) -> StarSchema:
+        """The star with its fact restricted to rows whose dimensions pass the conditions.
+
+        Each condition is over the columns of its dimension, such as ``Is_Weekend``. A fact
+        row without a match in a filtered dimension is left out. Only the keys that pass meet
+        the fact, so filters never multiply its rows. Dates are matched by year and month too:
+        a fact laid out by month is read only for the months that pass.
+        """
+        fact = self.fact
+        if date is not None:
+            months = (F.col("Year").alias("transaction_year"), F.col("Month").alias("transaction_month"))
+            fact = fact.join(self.dates.where(date).select("Date", *months), ["Date", "transaction_year", "transaction_month"], "left_semi")
+        if product is not None:
+            fact = fact.join(self.products.where(product).select("product_id"), "product_id", "left_semi")
+        if city is not None:
+            fact = fact.join(self.cities.where(city).select(F.col("City").alias("city")), "city", "left_semi")
+        return replace(self, fact=fact.select(*self.fact.columns))
+
+
+def build_star(fact: DataFrame, lookup: DataFrame, columns: Sequence[str] = ()) -> StarSchema:
+    """The star of a final fact, built once and kept in the checkpoint folder for its dimensions to read.
+
+    ``lookup`` has the product row that each id refers to (``_pid``, ``category_standard``,
+    ``standard_price``). With ``columns`` the fact keeps only those beside its links.
     """
-    rows = fact_transactions(fact, sort=False).select("transaction_id", "product_id", "city", "Date", "revenue")
-    products = product_first.select(F.col("_pid"), F.col("category_standard").alias("product_category"))
-    joined = rows.join(products, rows["product_id"] == products["_pid"], "left").drop("_pid")
-    joined = joined.join(cities.withColumnRenamed("City", "city"), "city", "left")
-    joined = joined.join(dates.select("Date", "Week_of_Year", "Day_Name", "Is_Weekend"), "Date", "left")
+    rows = fact_transactions(fact, sort=False)
+    if columns:
+        links = ("product_id", "city", "Date", "transaction_year", "transaction_month")
+        rows = rows.select(*links, *[c for c in columns if c not in links])
+    rows = checkpointed(rows)
+    products = lookup.select(F.col("_pid").alias("product_id"), F.col("category_standard").alias("category"), F.col("standard_price").alias("Standard_Price"))
+    return StarSchema(rows, products, dim_date(rows, "Date"), dim_city(rows))
+
+
+def sales_by_week_and_category(star: StarSchema) -> DataFrame:
+    """Revenue and orders for each week of the date dimension and category of the product dimension."""
+    weeks = star.dates.select("Date", "Week_of_Year")
+    categories = star.products.select("product_id", F.col("category").alias("Category"))
+    rows = star.fact.select("Date", "product_id", "transaction_id", "revenue").join(weeks, "Date").join(categories, "product_id")
+    return rows.groupBy("Week_of_Year", "Category").agg(exact_sum("revenue").alias("Revenue"), F.count("transaction_id").alias("Orders"))
+
+
+def star_joined_fact(star: StarSchema) -> DataFrame:
+    """Fact rows joined many-to-one to product, city and date dimensions."""
+    rows = star.fact.select("transaction_id", "product_id", "city", "Date", "revenue")
+    joined = rows.join(star.products.select("product_id", F.col("category").alias("product_category")), "product_id", "left")
+    joined = joined.join(star.cities.withColumnRenamed("City", "city"), "city", "left")
+    joined = joined.join(star.dates.select("Date", "Week_of_Year", "Day_Name", "Is_Weekend"), "Date", "left")
     return joined.select(
         "transaction_id", "product_id", "city", "Date", "revenue", "product_category", "City_ID",
         "Week_of_Year", "Day_Name", "Is_Weekend",

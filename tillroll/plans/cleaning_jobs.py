@@ -106,3 +106,9 @@ def profile_first_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFram
         out = rows if out is None else out.unionByName(rows)
     return out.select(*ROW_KEY, *BUSINESS_COLUMNS)
 
+
+
+def final_fact_first_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the final fact in feed order, each where its earliest raw copy stands."""
+    fact = RetailInputs.load(spark, folder).fact(keep_lineage=True)
+    return fact.orderBy("data_source", "first_drop_file", "first_row_num").limit(n).drop("first_drop_file", "first_row_num")

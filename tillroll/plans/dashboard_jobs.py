@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import measures
 from tillroll.plans.retail import final_fact
+from tillroll.session import checkpointed
 
 
 def overview_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +81,11 @@ def top_city_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def channel_measures_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, order value, customers and the online/offline split per standard category."""
     return measures.channel_measures_by_category(final_fact(spark, folder))
+
+
+def dashboard_measures_for_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten measures for each month of 2025, Electronics only."""
+    columns = ["transaction_id", "customer_id", "city", "purchase_location", "category_standard", "revenue"]
+    dates = ["transaction_date_parsed", "transaction_year", "transaction_month"]
+    fact = checkpointed(final_fact(spark, folder).select(*columns, *dates))
+    return measures.measures_by_month(fact, 2025, categories=["Electronics"])
