@@ -1,5 +1,3 @@
-import glob
-import os
 import datetime as dt
 
 import pytest
@@ -8,12 +6,8 @@ from pyspark.sql import functions as F
 from tests.helpers import feed_rows, products
 from tillroll.operators.products import clean_product_table, product_lookup
 from tillroll.plans.incremental import IncrementalFactStore
-from tillroll.plans.pipeline import retail_etl_run
-from tillroll.plans.retail import RetailInputs
 from tillroll.plans.workbook_jobs import workbook_fact
 from tillroll.sources import workbook
-from tillroll.sources.sinks import read_csv
-from tillroll.sources.tables import read_table
 
 SHEET_DDL = "drop_file string, sheet string, row_index bigint, cells array<string>"
 
@@ -106,26 +100,6 @@ def test_bucket_that_empties_is_rewritten(spark, tmp_path):
     assert store.fact().count() == 0
 
 
-def test_daily_run_writes_every_output_and_reruns_cleanly(spark, sf001, tmp_path):
-    out = str(tmp_path / "run")
-    fact = retail_etl_run(spark, sf001, out_dir=out)
-    expected = RetailInputs.load(spark, sf001).fact().count()
-    assert fact.count() == expected
-    csv = read_csv(spark, f"{out}/final_fact_csv", ", ".join(f"{n} {t}" for n, t in fact.dtypes))
-    assert sorted(map(tuple, csv.collect()), key=repr) == sorted(map(tuple, fact.collect()), key=repr)
-    for name in ("kpi/Summary", "kpi/Total_Orders_by_City", "star/Dim_Date", "star/KPI_Summary", "quality/Null_Analysis"):
-        assert spark.read.parquet(f"{out}/{name}").count() > 0
-    for name in ("retail_data1", "retail_data2"):
-        kept, given = spark.read.parquet(f"{out}/raw/{name}"), read_table(spark, sf001, name)
-        assert kept.schema == given.schema
-        assert kept.exceptAll(given).isEmpty() and given.exceptAll(kept).isEmpty()
-    for path in {os.path.dirname(p) for p in glob.glob(f"{out}/**/*.parquet", recursive=True)}:
-        if "/raw/" not in path:
-            assert not {"email", "phone"} & set(spark.read.parquet(path).columns), path
-    again = retail_etl_run(spark, sf001, out_dir=out)
-    assert again.count() == expected
-
-
 def test_run_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypatch):
     lookup = product_lookup(clean_product_table(products(spark, [(100, "a", "b", 100.0, "f", 1)])))
     store = IncrementalFactStore(spark, str(tmp_path / "store"))

@@ -2,7 +2,8 @@
 
 :func:`retail_etl_run` is the whole flow: snapshot the raw feeds, clean the
 product sheet once, build the fact, write it as CSV (and Parquet for reuse),
-then write the KPI, star-schema and data-quality tables by name. Intermediate
+then write the KPI, star-schema and data-quality tables by name. All outputs of a
+run become current together when it ends (:mod:`tillroll.sources.runs`). Intermediate
 results that several reports read are written once and read back, which
 cuts their lineage: a lost executor re-reads a file instead of re-running the
 cleaning plan.
@@ -18,7 +19,8 @@ from tillroll.operators import kpi, quality, star
 from tillroll.operators.cleaning import drop_exact_duplicates
 from tillroll.operators.products import dim_product
 from tillroll.plans.retail import RetailInputs
-from tillroll.session import folder_tag, job_dir, shared_dir
+from tillroll.session import folder_tag, job_dir
+from tillroll.sources.runs import new_outputs, scratch_table
 from tillroll.sources.sinks import bundle_row_counts, write_bundle, write_csv
 from tillroll.sources.tables import read_feeds
 
@@ -36,6 +38,10 @@ KPI_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Columns by which star tables are laid out: a slice of one month reads one month.
+STAR_LAYOUT = {"Fact_Transactions": ["transaction_year", "transaction_month"]}
+
+
 def kpi_tables(fact: DataFrame) -> dict[str, DataFrame]:
     return {name: op(fact) for name, op in KPI_TABLES.items()}
 
@@ -76,55 +82,55 @@ def _staged_fact(spark: SparkSession, folder: str, work: str) -> tuple[RetailInp
 
 def kpi_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the nine KPI tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "kpi_report", folder_tag(folder))
-    _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
-    return bundle_row_counts(spark, write_bundle(kpi_tables(fact), out))
+    with new_outputs(spark, out_dir or job_dir(spark, "kpi_report", folder_tag(folder))) as out:
+        _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
+        return bundle_row_counts(spark, write_bundle(kpi_tables(fact), out))
 
 
 def star_schema_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the five star-schema tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "star_schema_export", folder_tag(folder))
-    _, clean_products, fact = _staged_fact(spark, folder, f"{out}/_staging")
-    return bundle_row_counts(spark, write_bundle(star_tables(fact, clean_products), out))
+    """Write the five star-schema tables by name, the fact laid out by month; return their row counts."""
+    with new_outputs(spark, out_dir or job_dir(spark, "star_schema_export", folder_tag(folder))) as out:
+        _, clean_products, fact = _staged_fact(spark, folder, f"{out}/_staging")
+        return bundle_row_counts(spark, write_bundle(star_tables(fact, clean_products), out, partitioned=STAR_LAYOUT))
 
 
 def data_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the four data-quality tables by name; return their row counts."""
-    out = out_dir or job_dir(spark, "data_quality_report", folder_tag(folder))
-    inputs, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
-    return bundle_row_counts(spark, write_bundle(quality_tables(inputs.feed_rows, fact), out))
+    with new_outputs(spark, out_dir or job_dir(spark, "data_quality_report", folder_tag(folder))) as out:
+        inputs, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
+        return bundle_row_counts(spark, write_bundle(quality_tables(inputs.feed_rows, fact), out))
 
 
 def build_final_fact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Build the final fact, write it as CSV with a header (replacing earlier output) and return it."""
-    out = out_dir or job_dir(spark, "build_final_fact", folder_tag(folder))
-    _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
-    write_csv(fact, f"{out}/final_fact_csv")
-    return fact
+    """Build the final fact, write it as CSV with a header and return it."""
+    with new_outputs(spark, out_dir or job_dir(spark, "build_final_fact", folder_tag(folder))) as out:
+        _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
+        write_csv(fact, f"{out}/final_fact_csv")
+        return fact
 
 
 def retail_etl_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole daily run; returns the final fact as written.
 
     Fails with ``FileNotFoundError`` before writing anything when an input
-    table is missing. Outputs under ``out_dir``: ``raw/<feed>`` (both feeds
-    exactly as read, for the audit; the only output with raw contacts), ``final_fact_csv``, ``final_fact`` (Parquet),
-    ``kpi/<table>``, ``star/<table>`` and ``quality/<table>``, plus the
-    intermediate ``clean_products``. A re-run replaces every output.
+    table is missing. :func:`~tillroll.sources.runs.current_outputs` of ``out_dir`` gives the
+    folder of the newest finished run. It holds ``raw/<feed>`` (both feeds exactly as read, for
+    the audit; the only output with raw contacts), ``final_fact_csv``, ``final_fact`` (Parquet),
+    ``kpi/<table>``, ``star/<table>`` and ``quality/<table>``, plus the intermediate
+    ``clean_products``. A run that stops halfway leaves the outputs of the one before in place.
     """
     inputs = RetailInputs.load(spark, folder)
-    out = out_dir or job_dir(spark, "retail_etl_run", folder_tag(folder))
-    for feed, rows in read_feeds(spark, folder).items():
-        materialize(spark, rows, f"{out}/raw/{feed}")
-    clean_products = materialize(spark, inputs.clean_products(), f"{out}/clean_products")
-    # Collapsed and flagged rows feed both the fact and the quality report. They hold raw
-    # contacts, so they stay in the session's checkpoint folder, not among the outputs.
-    shared_dir(spark)
-    flagged = inputs.flagged().checkpoint()
-    with_lineage = inputs.fact_from_flagged(flagged, inputs.lookup(clean_products))
-    fact = materialize(spark, with_lineage.drop("first_drop_file", "first_row_num"), f"{out}/final_fact")
-    write_csv(fact, f"{out}/final_fact_csv")
-    write_bundle(kpi_tables(fact), f"{out}/kpi")
-    write_bundle(star_tables(fact, clean_products), f"{out}/star")
-    write_bundle(quality_tables(inputs.feed_rows, fact, collapsed=flagged), f"{out}/quality")
-    return fact
+    with new_outputs(spark, out_dir or job_dir(spark, "retail_etl_run", folder_tag(folder))) as out:
+        for feed, rows in read_feeds(spark, folder).items():
+            materialize(spark, rows, f"{out}/raw/{feed}")
+        clean_products = materialize(spark, inputs.clean_products(), f"{out}/clean_products")
+        # Collapsed and flagged rows feed both the fact and the quality report. They hold raw
+        # contacts, so they are gone when the run ends.
+        with scratch_table(inputs.flagged()) as flagged:
+            with_lineage = inputs.fact_from_flagged(flagged, inputs.lookup(clean_products))
+            fact = materialize(spark, with_lineage.drop("first_drop_file", "first_row_num"), f"{out}/final_fact")
+            write_csv(fact, f"{out}/final_fact_csv")
+            write_bundle(kpi_tables(fact), f"{out}/kpi")
+            write_bundle(star_tables(fact, clean_products), f"{out}/star", partitioned=STAR_LAYOUT)
+            write_bundle(quality_tables(inputs.feed_rows, fact, collapsed=flagged), f"{out}/quality")
+        return fact

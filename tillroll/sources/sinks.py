@@ -7,7 +7,7 @@ by the executors, one file per partition; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +33,18 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def write_bundle(tables: Mapping[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each table to ``folder/<name>`` in ``fmt``, replacing earlier output; return the paths."""
+def write_bundle(
+    tables: Mapping[str, DataFrame], folder: str, fmt: str = "parquet", partitioned: Mapping[str, Sequence[str]] | None = None
+) -> dict[str, str]:
+    """Write each table to ``folder/<name>`` in ``fmt``, replacing earlier output; return the paths.
+
+    ``partitioned`` names the columns by which a table is laid out, so that readers who
+    filter by them open only the files that hold such rows.
+    """
     paths = {}
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*(partitioned or {}).get(name, ()))
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
         else:
