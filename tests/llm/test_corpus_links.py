@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tillroll.llm.fingerprints import link_fingerprints, simhash, simhash_components
+from tillroll.llm.near_duplicates import aligned_similarity, near_duplicates, shingles
 from tillroll.llm.phrases import collocations
 from tillroll.llm.whitening import fit_whitening, fixed_point, identity_error, leading_eigenpairs, whiten
 
@@ -135,3 +136,36 @@ def test_collocations_are_those_of_a_plain_count(spark):
     got = {tuple(r) for r in collocations(table.repartition(4), least=5, reported=20).collect()}
     assert got == plain_collocations(rows, 5, 20)
     assert collocations(table.filter(F.lit(False))).count() == 0
+
+
+def test_short_texts_that_differ_by_a_word_are_joined(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(1500):
+        words = [f"w{n}" for n in rng.integers(0, 10**6, 9)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:8]))]
+    classes = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert classes.where("class_id <> doc_id - doc_id % 2").count() == 0
+
+
+def test_classes_are_those_of_all_pairs_on_a_crowded_template(spark):
+    rng = np.random.default_rng(7)
+    template, texts = [f"t{i}" for i in range(90)], []
+    for _ in range(150):
+        # Each page changes a few words of the template, so some pairs are alike and others just not.
+        own = list(template)
+        for at in rng.integers(0, 90, rng.integers(0, 4)):
+            own[at] = f"x{rng.integers(0, 10**6)}"
+        texts.append(" ".join(own))
+    found = [shingles(t) for t in texts]
+    smallest, changed = list(range(len(texts))), True
+    alike = [[b for b in range(len(texts)) if aligned_similarity(found[a], found[b]) >= 0.8] for a in range(len(texts))]
+    while changed:
+        changed = False
+        for a, near in enumerate(alike):
+            best = min(smallest[b] for b in near)
+            if best < smallest[a]:
+                smallest[a], changed = best, True
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == dict(enumerate(smallest))
+    assert 1 < len(set(smallest))

@@ -31,6 +31,11 @@ SIMILARITY = 0.8
 ENTRIES, CHOSEN = 20, 4
 #: Counters that tell rare shingles from common ones.
 COUNTERS = 1 << 18
+#: Texts of so many shingles or fewer are all compared by their rarest ones: with so few to choose from,
+#: alike ones miss each other's entries too often.
+SHORT = 40
+#: Bits, in words of 64, of the map that bounds how alike two texts can be.
+MAP_WORDS = 16
 #: Shingles that a task keeps for further comparisons of their texts.
 REMEMBERED = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -107,7 +112,8 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part, texts in texts_of(batch, "text"):
             found = [shingles(t) for t in texts]
             entries = pa.array([sketch(x).view("i8") if len(x) else None for x in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), entries], ["id", "digest", "entries"])
+            short = pa.array([len(x) <= SHORT for x in found])
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), entries, short], ["id", "digest", "entries", "short"])
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -160,6 +166,17 @@ def rarest(labelled: np.ndarray, counts: np.ndarray, least: float = SIMILARITY)
     return labelled[order[: int((1 - least) * len(labelled) + 1e-9) + 1]]
 
 
+def _bit_map(labelled: np.ndarray) -> np.ndarray:
+    """One bit for each shingle, at a place that its hash decides."""
+    there = np.zeros(64 * MAP_WORDS, "u1")
+    there[(labelled >> np.uint64(40)) % np.uint64(len(there))] = 1
+    return np.packbits(there).view("i8")
+
+
+_MAPS = [f"map{i}" for i in range(MAP_WORDS)]
+_RARE = "id long, component long, shingle long, place long, size long, " + ", ".join(f"{m} long" for m in _MAPS)
+
+
 def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in texts_of(batch, "text"):
@@ -171,27 +188,32 @@ def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least
             place = np.concatenate([np.arange(len(x)) for x in rare])
             size = np.array([len(x) for x in found])[row]
             columns = [*(part.column(c).take(pa.array(row)) for c in ("id", "component")), pa.array(np.concatenate(rare).view("i8")), pa.array(place), pa.array(size)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "component", "shingle", "place", "size"])
+            maps = np.stack([_bit_map(x) for x in found])[row]
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, maps.T)], ["id", "component", "shingle", "place", "size", *_MAPS])
 
 
 def _pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     """All pairs (a, b) of ``texts`` (id, component, text) in different components that may be ``least`` alike.
 
     In one order of all shingles, rarest first, two texts that are alike share the first one so
-    early that enough are left behind it in both. No such pair is missed, however many texts
-    share the common ones.
+    early that enough are left behind it in both. Every bit in which their maps differ stands
+    for a shingle that one of them lacks, so pairs with too many such bits are left out too.
+    No pair that is alike is missed, however many texts share the common shingles.
     """
     counted = texts.mapInArrow(_count_shingles, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(COUNTERS, "i8")
     counts[counted["slot"].astype("i8")] = counted["n"]
-    rare = cut_lineage(texts.mapInArrow(lambda batches: _rarest_batches(batches, counts, least), "id long, component long, shingle long, place long, size long"))
+    rare = cut_lineage(texts.mapInArrow(lambda batches: _rarest_batches(batches, counts, least), _RARE))
     # Members of the component that a shingle is most common in need no comparison with each other.
     held = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     main = held.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components"))
     rare = cut_lineage(rare.join(main.filter("components > 1"), "shingle").drop("components"))
     x, y = rare.filter("component <> main").alias("x"), rare.alias("y")
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    enough = left >= least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-6
+    both = F.col("x.size") + F.col("y.size")
+    enough = left >= least / (1 + least) * both - 1e-6
+    differing = sum((F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in _MAPS), F.lit(0))
+    enough = enough & (differing <= (1 - least) / (1 + least) * both + 1e-6)
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & enough)
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
@@ -204,14 +226,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     in a row, meet there through a hub, the member that comes first in a random order, so a
     large group of copies costs as many comparisons as it has members. Where that leaves
     candidates in different classes, as among pages that share a long template, every pair
-    that can be alike by its rarest shingles is compared.
+    that can be alike by its rarest shingles is compared, and so are all short texts.
 
     Returns doc_id and class_id, the smallest doc_id of the class. A text without words
     is like no other. Rows that share a doc_id count as one document; a null doc_id has a
     null class.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.md5("text").alias("digest"))
-    sketched = cut_lineage(rows.mapInArrow(_sketch_batches, "id long, digest string, entries array<long>"))
+    sketched = cut_lineage(rows.mapInArrow(_sketch_batches, "id long, digest string, entries array<long>, short boolean"))
     known = sketched.filter("id is not null")
     worded = known.filter("entries is not null")
     first = worded.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -235,7 +257,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     joined = connected_components(links)
     placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = cut_lineage(placed.join(split, "bucket", "left_semi").select("id", "component").distinct())
+    short = singles.filter("short").select("id").join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    apart = cut_lineage(placed.join(split, "bucket", "left_semi").select("id", "component").unionByName(short).distinct())
     pairs = _pairs_by_rare_shingles(texts.join(broadcast_if_small(apart), "id"), similarity)
     links = links.unionByName(_verify(cut_lineage(pairs), texts, similarity).filter("alike").select("a", "b"))
     grouped = connected_components(links.unionByName(copies))

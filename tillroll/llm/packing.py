@@ -153,3 +153,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, block_pieces
     keyed = kept.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)))
     return keyed.groupBy("_block").applyInPandas(lambda key, rows: _pack_block(key, rows, capacity), schema)
 
+
+
+def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The texts of ``docs`` as pieces of training sequences, with their token ids.
+
+    All pieces of a sequence_id, put together by offset, are one sequence of at most
+    ``capacity`` ids. The ids stay where they were written while lengths alone are packed.
+    """
+    pieces = cut_lineage(token_pieces(docs, tokenizer, capacity).withColumn("_piece", F.monotonically_increasing_id()))
+    placed = pack_pieces(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
