@@ -7,11 +7,10 @@ loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm.mixing import mix_sources, take_mix
 from tillroll.llm.near_duplicates import keep_one_of_each
-from tillroll.llm.packing import pack_pieces, token_pieces
+from tillroll.llm.packing import packed_sequences
 from tillroll.llm.privacy import hide_personal_data
 from tillroll.llm.quality import keep_good_documents
 from tillroll.llm.tables import read_table
@@ -40,9 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Training sequences: the token ids of each piece of each document, and where they stand."""
+    return packed_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [("quality rules", quality), ("near dedup", near_dedup), ("privacy", privacy), ("source mix", mix), ("packing", pack)]
