@@ -36,6 +36,8 @@ COUNTERS = 1 << 18
 SHORT = 40
 #: Bits, in words of 64, of the map that bounds how alike two texts can be.
 MAP_WORDS = 16
+#: Shingles before its own that an index row remembers, so that most pairs meet at the first shingle they share alone.
+REMEMBERED_BEFORE = 16
 #: Shingles that a task keeps for further comparisons of their texts.
 REMEMBERED = 4_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -174,7 +176,7 @@ def _bit_map(labelled: np.ndarray) -> np.ndarray:
 
 
 _MAPS = [f"map{i}" for i in range(MAP_WORDS)]
-_RARE = "id long, component long, shingle long, place long, size long, " + ", ".join(f"{m} long" for m in _MAPS)
+_RARE = "id long, component long, shingle long, place long, size long, before array<long>, " + ", ".join(f"{m} long" for m in _MAPS)
 
 
 def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
@@ -189,7 +191,8 @@ def _rarest_batches(batches: Iterator[pa.RecordBatch], counts: np.ndarray, least
             size = np.array([len(x) for x in found])[row]
             columns = [*(part.column(c).take(pa.array(row)) for c in ("id", "component")), pa.array(np.concatenate(rare).view("i8")), pa.array(place), pa.array(size)]
             maps = np.stack([_bit_map(x) for x in found])[row]
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, maps.T)], ["id", "component", "shingle", "place", "size", *_MAPS])
+            before = pa.array([x[max(0, i - REMEMBERED_BEFORE) : i] for x in (r.view("i8") for r in rare) for i in range(len(x))], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*columns, before, *map(pa.array, maps.T)], ["id", "component", "shingle", "place", "size", "before", *_MAPS])
 
 
 def _pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
@@ -214,6 +217,8 @@ def _pairs_by_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     enough = left >= least / (1 + least) * both - 1e-6
     differing = sum((F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in _MAPS), F.lit(0))
     enough = enough & (differing <= (1 - least) / (1 + least) * both + 1e-6)
+    # A pair that shares an earlier shingle has met there.
+    enough = enough & ~F.arrays_overlap("x.before", "y.before")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & once & enough)
     return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
