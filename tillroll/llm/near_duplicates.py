@@ -265,8 +265,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     short = singles.filter("short").select("id").join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     apart = cut_lineage(placed.join(split, "bucket", "left_semi").select("id", "component").unionByName(short).distinct())
     pairs = _pairs_by_rare_shingles(texts.join(broadcast_if_small(apart), "id"), similarity)
-    links = links.unionByName(_verify(cut_lineage(pairs), texts, similarity).filter("alike").select("a", "b"))
-    grouped = connected_components(links.unionByName(copies))
+    alike = _verify(cut_lineage(pairs), texts, similarity).filter("alike")
+    # Many of these links join the same two components; each two need one.
+    one, other = (apart.select(F.col("id").alias(end), F.col("component").alias(f"{end}_in")) for end in ("a", "b"))
+    between = alike.join(one, "a").join(other, "b").select(F.col("a_in").alias("a"), F.col("b_in").alias("b")).distinct()
+    within = joined.filter("id <> component").select(F.col("component").alias("a"), F.col("id").alias("b"))
+    grouped = connected_components(within.unionByName(between).unionByName(copies))
     return docs.select("doc_id").join(grouped, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("component", F.col("doc_id").cast("long")).alias("class_id"))
 
 
