@@ -44,6 +44,10 @@ def test_title_case_starts_words_after_any_non_letter(spark):
     assert one_col(spark, ["  credit card "], normalize_title) == ["Credit Card"]
 
 
+def test_title_case_leaves_cased_characters_that_are_no_letters(spark):
+    assert one_col(spark, ["part ⅷ of tEN", "ⓐb éCLAIR", "éCLAIR"], title_case) == ["Part ⅷ Of Ten", "ⓐB Éclair", "Éclair"]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [

@@ -76,3 +76,11 @@ def test_measures_under_filters_keep_channel_measures_unfiltered(spark):
     got = {r["category_standard"]: tuple(r)[1:] for r in out.collect()}
     assert got["Electronics"] == (50.0, 1, 1, 100.0, 200.0)
     assert got["Furniture"] == (25.0, 1, 1, None, None)
+
+
+def test_category_city_matrix_takes_any_city_name(spark):
+    # Made-up cities that differ only in case or hold a backtick and a dot.
+    rows = [("Toys", "Delhi", 1.0), ("Toys", "delhi", 2.0), ("Toys", "a`b.c", 3.0), (None, "Delhi", 4.5), ("Toys", None, 9.0), ("Toys", "Delhi", 0.25)]
+    out = measures.category_city_matrix(spark.createDataFrame(rows, "category_standard string, city string, revenue double"))
+    assert out.columns == ["Category", "Delhi", "a`b.c", "delhi"]
+    assert [tuple(r) for r in out.collect()] == [(None, 4.5, None, None), ("Toys", 1.25, 3.0, 2.0)]

@@ -61,6 +61,15 @@ def test_workbook_fact_repairs_prices_from_its_own_sheet(spark):
     assert first["transaction_date_parsed"] == dt.date(2025, 12, 6)
 
 
+def test_rows_are_decoded_without_a_row_per_cell(spark):
+    sheet = made_up_workbook(spark)
+    rows = {r["row_index"]: r for r in workbook.rows_by_role(sheet.where("sheet = 'RETAIL DATA 1'"), ["quantity", "price", "discount"]).collect()}
+    assert [(i, r["quantity"], r["price"], r["discount"]) for i, r in sorted(rows.items())] == [(3, "2", "0", None), (4, "1", None, None)]
+    plan = workbook.workbook_feeds(sheet)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("row_index" in line for line in grouped)
+
+
 def test_incremental_store_follows_late_successes_and_resends(spark, tmp_path):
     lookup = product_lookup(clean_product_table(products(spark, [(100, "a", "b", 100.0, "f", 1)])))
     store = IncrementalFactStore(spark, str(tmp_path / "store"))

@@ -84,12 +84,13 @@ def title_case(c: Column | str) -> Column:
     ``initcap`` only starts words after spaces; here any non-letter starts a new
     word, so ``net-banking`` becomes ``Net-Banking`` and ``LED TV`` ``Led Tv``.
     A break marker after each non-letter lets ``initcap`` do the work in
-    generated code; text that already holds the marker takes a slower exact path.
+    generated code. Text that already holds the marker, or a non-letter beyond ASCII,
+    some of which have a case that must stay (``ⅷ``), takes a slower exact path.
     """
     x = _col(c)
     marked = F.regexp_replace(x, r"([^\p{L} ])", "$1" + _WORD_BREAK)
     fast = F.regexp_replace(F.initcap(marked), _WORD_BREAK, "")
-    return F.when(x.contains(_WORD_BREAK), _title_case_by_pieces(x)).otherwise(fast)
+    return F.when(x.contains(_WORD_BREAK) | x.rlike(r"[^\p{L}\x00-\x7F]"), _title_case_by_pieces(x)).otherwise(fast)
 
 
 def standardize_category(c: Column | str, aliases: Mapping[str, str] = CATEGORY_ALIASES) -> Column:

@@ -129,13 +129,16 @@ def category_city_matrix(fact: DataFrame, cities: list[str] | None = None) -> Da
     """Revenue cross-tab: a row per product-table category, a column per non-null city.
 
     The city list, when not given, is read from the data; it is as long as the
-    number of distinct cities, which also bounds the width of the result.
+    number of distinct cities, which also bounds the width of the result. Cities that
+    differ only in case have a column each.
     """
     if cities is None:
         cities = [r[0] for r in fact.where(F.col("city").isNotNull()).select("city").distinct().orderBy("city").collect()]
     money = F.col("revenue").cast(_MONEY)
     wide = fact.groupBy(F.col("category_standard").alias("Category")).pivot("city", cities).agg(F.sum(money))
-    return wide.select("Category", *[F.col(f"`{c}`").cast("double").alias(c) for c in cities]).orderBy("Category")
+    # City names may hold any character or differ only in case, so columns go by position.
+    numbered = wide.toDF("Category", *[f"city_{i}" for i in range(len(cities))]).orderBy("Category")
+    return numbered.select("Category", *[F.col(f"city_{i}").cast("double").alias(c) for i, c in enumerate(cities)])
 
 
 def revenue_orders_by_city(fact: DataFrame) -> DataFrame:

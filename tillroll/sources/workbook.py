@@ -8,7 +8,7 @@ feed and the product sheet into a product table, so the ordinary cleaning and
 fact-building operators run on them unchanged.
 
 Headers are small (one short array per sheet), so they are joined to the data
-rows by ``(drop_file, sheet)`` and zipped with the cells in the same task; no
+rows by ``(drop_file, sheet)`` and index the cells in the same task; no
 step gathers a workbook into one task beyond what that join's partition holds,
 and adaptive execution splits an oversized sheet.
 """
@@ -44,18 +44,21 @@ def sheet_headers(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_RO
     )
 
 
+def data_rows(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_ROWS) -> DataFrame:
+    """Rows below their sheet's header that have at least one non-null cell."""
+    header_at = _header_row(F.col("sheet"), header_rows)
+    return sheet_rows.where((F.col("row_index") > header_at) & F.exists("cells", lambda c: c.isNotNull()))
+
+
 def promote_sheet_header(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_ROWS) -> DataFrame:
     """Every data cell under its column name, one row per data row and named header position.
 
-    Data rows lie below the header and have at least one non-null cell; cells
-    past the header's length are dropped and missing cells are null.
+    Cells past the header's length are dropped and missing cells are null.
     """
-    header_at = _header_row(F.col("sheet"), header_rows)
-    data = sheet_rows.where((F.col("row_index") > header_at) & F.exists("cells", lambda c: c.isNotNull()))
     names = sheet_headers(sheet_rows, header_rows).groupBy("drop_file", "sheet").agg(
         F.collect_list(F.struct("column_position", "column_name")).alias("_header")
     )
-    joined = data.join(names, ["drop_file", "sheet"])
+    joined = data_rows(sheet_rows, header_rows).join(names, ["drop_file", "sheet"])
     exploded = joined.select("drop_file", "sheet", "row_index", "cells", F.explode("_header").alias("_h"))
     return exploded.select(
         "drop_file",
@@ -128,13 +131,20 @@ def resolve_column_roles(
     )
 
 
-def _pivot_roles(cells: DataFrame, roles: DataFrame, wanted: list[str]) -> DataFrame:
-    """One row per (drop_file, sheet, row_index) with one text column per wanted role."""
-    placed = cells.join(
-        roles.select("drop_file", "sheet", "column_position", "role"), ["drop_file", "sheet", "column_position"]
+def rows_by_role(sheet_rows: DataFrame, wanted: list[str], header_rows: dict[str, int] = HEADER_ROWS, customer_roles: bool = False) -> DataFrame:
+    """Data rows with one text column per role in ``wanted``: ``drop_file, sheet, row_index`` and the roles.
+
+    Each sheet has a small map from role to column position, which picks the
+    values straight out of ``cells``; a row stays one row. A role that the sheet
+    lacks is null, and so is a cell past the end of a short row.
+    """
+    roles = resolve_column_roles(sheet_rows, header_rows, customer_roles)
+    places = roles.groupBy("drop_file", "sheet").agg(
+        F.map_from_entries(F.collect_list(F.struct("role", "column_position"))).alias("_places")
     )
-    values = {r: F.max(F.when(F.col("role") == r, F.col("value"))).alias(r) for r in wanted}
-    return placed.groupBy("drop_file", "sheet", "row_index").agg(*values.values())
+    placed = data_rows(sheet_rows, header_rows).join(places, ["drop_file", "sheet"])
+    values = [F.try_element_at("cells", F.try_element_at("_places", F.lit(r))).alias(r) for r in wanted]
+    return placed.select("drop_file", "sheet", "row_index", *values)
 
 
 def _whole_number_text(c: Column) -> Column:
@@ -147,9 +157,7 @@ def workbook_feeds(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_R
     """Retail sheets as feed rows: ``workbook``, ``data_source``, the business columns as text
     (numbers parsed), and ``drop_file``/``row_num`` for sheet order."""
     retail = sheet_rows.where(F.col("sheet").isin(list(SHEET_FEEDS)))
-    cells = promote_sheet_header(retail, header_rows)
-    roles = resolve_column_roles(retail, header_rows, customer_roles=True)
-    wide = _pivot_roles(cells, roles, BUSINESS_COLUMNS)
+    wide = rows_by_role(retail, BUSINESS_COLUMNS, header_rows, customer_roles=True)
     feed = F.try_element_at(F.create_map(*[F.lit(x) for kv in SHEET_FEEDS.items() for x in kv]), F.col("sheet"))
     cols = [F.col("drop_file").alias("workbook"), feed.alias("data_source")]
     for name in BUSINESS_COLUMNS:
@@ -166,9 +174,7 @@ def workbook_feeds(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_R
 def workbook_products(sheet_rows: DataFrame, header_rows: dict[str, int] = HEADER_ROWS) -> DataFrame:
     """Product sheets as product rows: ``workbook``, ``product_id``, name, category, price, sheet order."""
     sheet = sheet_rows.where(F.col("sheet") == PRODUCT_SHEET)
-    cells = promote_sheet_header(sheet, header_rows)
-    roles = resolve_column_roles(sheet, header_rows)
-    wide = _pivot_roles(cells, roles, ["product_id", "product_name", "category", "price"])
+    wide = rows_by_role(sheet, ["product_id", "product_name", "category", "price"], header_rows)
     return wide.select(
         F.col("drop_file").alias("workbook"),
         _whole_number_text(F.col("product_id")).try_cast("bigint").alias("product_id"),
