@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_rule, parse_mixed_date
 from tillroll.functions.masking import hash_email, mask_phone
-from tillroll.functions.money import format_count, format_inr, revenue
+from tillroll.functions.money import format_count, format_inr, format_percent, revenue
 from tillroll.functions.text import (
     normalize_title,
     standardize_category,
@@ -100,3 +100,7 @@ def test_indian_grouping(spark):
 
 def test_count_grouping(spark):
     assert one_col(spark, [1234567, 12], format_count, "bigint") == ["1,234,567", "12"]
+
+
+def test_percent_has_two_decimals(spark):
+    assert one_col(spark, [12.5, 0.0, -3.14159], format_percent, "double") == ["12.50%", "0.00%", "-3.14%"]

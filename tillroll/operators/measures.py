@@ -187,34 +187,45 @@ def month_spine(fact: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_revenue(fact: DataFrame) -> DataFrame:
+def _revenue_by_spine_month(fact: DataFrame) -> DataFrame:
+    """``Year, Month, _rev, _prior`` of every calendar month of the fact: its revenue and the month's before.
+
+    The fact is read once: its monthly totals become one map, from which both the
+    range of months and their values are taken.
+    """
     dated = fact.where(F.col("transaction_date_parsed").isNotNull())
-    return dated.groupBy(month_index(F.col("transaction_year"), F.col("transaction_month")).alias("_idx")).agg(
+    totals = dated.groupBy(month_index(F.col("transaction_year"), F.col("transaction_month")).alias("_idx")).agg(
         F.sum(F.col("revenue").cast(_MONEY)).alias("_rev")
     )
+    by_month = totals.agg(
+        F.map_from_entries(F.collect_list(F.struct("_idx", "_rev"))).alias("_by_month"), F.min("_idx").alias("_from"), F.max("_idx").alias("_to")
+    ).where(F.col("_from").isNotNull())
+    months = by_month.select("_by_month", F.explode(F.sequence("_from", "_to")).alias("_idx"))
+    return months.select(
+        F.floor(F.col("_idx") / 12).cast("int").alias("Year"),
+        (F.col("_idx") % 12 + 1).cast("int").alias("Month"),
+        F.try_element_at("_by_month", F.col("_idx")).alias("_rev"),
+        F.try_element_at("_by_month", F.col("_idx") - 1).alias("_prior"),
+    )
 
 
 def mom_revenue_growth(fact: DataFrame) -> DataFrame:
     """Revenue per spine month and percent growth on the previous calendar month."""
-    monthly = month_spine(fact).join(_monthly_revenue(fact), "_idx", "left")
-    prev = monthly.select((F.col("_idx") + 1).alias("_idx"), F.col("_rev").alias("_prev"))
-    joined = monthly.join(prev, "_idx", "left")
-    rev = F.col("_rev").cast("double")
-    prior = F.col("_prev").cast("double")
+    rev, prior = F.col("_rev").cast("double"), F.col("_prior").cast("double")
     growth = F.when(prior.isNull() | (prior == 0), F.lit(0.0)).otherwise(
         (F.coalesce(rev, F.lit(0.0)) - prior) / prior * 100
     )
-    return joined.select("Year", "Month", rev.alias("Revenue"), growth.alias("Growth_Pct")).orderBy("Year", "Month")
+    monthly = _revenue_by_spine_month(fact)
+    return monthly.select("Year", "Month", rev.alias("Revenue"), growth.alias("Growth_Pct")).orderBy("Year", "Month")
 
 
 def ytd_revenue(fact: DataFrame) -> DataFrame:
     """Revenue from January 1 through the end of each spine month, restarting every year."""
-    monthly = month_spine(fact).join(_monthly_revenue(fact), "_idx", "left")
     # Partitioned by year: at most twelve rows per window partition.
     running = F.sum(F.coalesce(F.col("_rev"), F.lit(0).cast(_MONEY))).over(
         Window.partitionBy("Year").orderBy("Month").rowsBetween(Window.unboundedPreceding, 0)
     )
-    return monthly.select("Year", "Month", running.cast("double").alias("YTD_Revenue")).orderBy("Year", "Month")
+    return _revenue_by_spine_month(fact).select("Year", "Month", running.cast("double").alias("YTD_Revenue")).orderBy("Year", "Month")
 
 
 def top_cities(fact: DataFrame, by: Iterable[str] = ()) -> DataFrame:
