@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,8 +28,8 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     return lengths.groupBy("length").agg(F.count(F.lit(1)).alias("docs"))
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """For each length that occurs, taken as a context limit, what the corpus amounts to.
+def context_limits(histogram: DataFrame, limits: Iterable[int] = ()) -> DataFrame:
+    """For each length that occurs and each of ``limits``, taken as a context limit, what the corpus amounts to.
 
     Sums over the lengths from the limit up give all else:
 
@@ -38,9 +38,12 @@ def context_limits(histogram: DataFrame) -> DataFrame:
       so the quantile q is the greatest length whose share_below is at most q;
     - tokens_kept, tokens_cut: tokens of the corpus within and beyond the limit.
 
-    An empty histogram gives no rows.
+    A limit that no document has as its length has 0 docs. An empty histogram gives no
+    rows but those of ``limits``, whose share_below is null.
     """
-    rows = cut_lineage(histogram.select("length", "docs", (F.col("length") * F.col("docs")).alias("tokens"), F.floor(F.col("length") / _BAND).alias("band")))
+    asked = histogram.sparkSession.createDataFrame([(n, 0) for n in limits], "length long, docs long")
+    every_length = histogram.select("length", "docs").union(asked).groupBy("length").agg(F.sum("docs").alias("docs"))
+    rows = cut_lineage(every_length.select("length", "docs", (F.col("length") * F.col("docs")).alias("tokens"), F.floor(F.col("length") / _BAND).alias("band")))
     bands = rows.groupBy("band").agg(F.sum("docs").alias("band_docs"), F.sum("tokens").alias("band_tokens"))
     after = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -66,7 +69,17 @@ def context_limits(histogram: DataFrame) -> DataFrame:
         "docs",
         "docs_from",
         "tokens_from",
-        (1 - F.col("docs_from") / F.col("all_docs")).alias("share_below"),
+        (1 - F.try_divide("docs_from", F.col("all_docs"))).alias("share_below"),
         (F.col("all_tokens") - cut).alias("tokens_kept"),
         cut.alias("tokens_cut"),
     )
+
+
+def length_quantiles(costs: DataFrame, shares: Iterable[float]) -> DataFrame:
+    """The exact quantile of the encoded length at each of ``shares``, from :func:`context_limits`: share, length.
+
+    The quantile is the greatest length that occurs with at most that share of documents
+    shorter; null where there are no documents.
+    """
+    asked = [F.struct(F.lit(float(q)).alias("share"), F.max(F.when(F.col("share_below") <= q, F.col("length"))).alias("length")) for q in shares]
+    return costs.filter("docs > 0").agg(F.array(*asked).alias("asked")).select(F.inline("asked"))

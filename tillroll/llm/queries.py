@@ -83,8 +83,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def context_limit_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """For every encoded length as a context limit: documents and tokens kept, cut and beyond."""
-    return context_limits(length_histogram(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")))
+    """For every encoded length and every power of two up to a million as a context limit: documents and tokens kept, cut and beyond."""
+    histogram = length_histogram(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return context_limits(histogram, [2**k for k in range(7, 21)])
 
 
 def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
