@@ -23,14 +23,14 @@ from tillroll.llm.tokens import texts_of
 
 UNDETERMINED = "und"
 _MARK = "▁"
-#: Longer words are scored in parts of this many characters.
-LONGEST_PART = 64
 #: Added to every piece's count.
 SMOOTHING = 0.5
 #: Probability of a character that the vocabulary lacks, the same in every language.
 UNKNOWN = 1e-7
-#: Scales each character's share, so that products neither vanish nor overflow.
-_SCALE = 16.0
+#: Characters after which probabilities are scaled anew, so that they never vanish.
+_RESCALE = 8
+#: Words scored side by side.
+_BLOCK = 4096
 _MOST_WORDS = 400_000
 
 
@@ -109,46 +109,54 @@ class _Scorer:
         # Most strings are no piece, and this table tells so for nearly all of them.
         self._maybe = np.zeros(1 << 20, bool)
         self._maybe[self._hashes >> np.uint64(44)] = True
-        lengths = np.array([len(p) for p in pieces], float)[:, None]
-        self._chances = (model.chances * _SCALE**lengths)[order]
+        # The last row stands for a character that is no piece.
+        self._chances = np.vstack([model.chances[order], np.full((1, len(model.languages)), UNKNOWN)])
         self._rows: dict[str, int] = {}
         self._scores = np.zeros((0, len(model.languages)))
 
     def _forward(self, words: list[str]) -> np.ndarray:
-        """Log probability of each of ``words``, all of one length, over all segmentations."""
-        n = len(words[0])
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "u4").reshape(-1, n).T.astype("u8")
-        reached = np.zeros((n + 1, len(words), self._chances.shape[1]))
-        reached[0] = 1
-        for start in range(n):
-            found = np.zeros(len(words), "u8")
-            for end in range(start + 1, min(n, start + self._longest) + 1):
-                found = _hash(codes[end - 1], found)
-                at = np.flatnonzero(self._maybe[found >> np.uint64(44)])
-                piece = np.minimum(np.searchsorted(self._hashes, found[at]), len(self._hashes) - 1)
-                real = self._hashes[piece] == found[at]
-                at, piece = at[real], piece[real]
-                reached[end, at] += reached[start, at] * self._chances[piece]
-                if end == start + 1:
-                    absent = np.ones(len(words), bool)
-                    absent[at] = False
-                    reached[end, absent] += reached[start, absent] * (UNKNOWN * _SCALE)
-        return np.log(np.maximum(reached[n], 1e-300)) - n * np.log(_SCALE)
+        """Log probability of each of ``words``, longest first, over all segmentations.
+
+        All words advance by one character at a time. A word keeps, for each of the last
+        starts that a piece may have, the hash of the text since and the probability of
+        the text before.
+        """
+        lengths = np.array([len(w) for w in words])
+        first = np.cumsum(lengths) - lengths
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "u4").astype("u8")
+        since = np.zeros((len(words), self._longest), "u8")
+        before = np.zeros((len(words), self._longest, self._chances.shape[1]))
+        now, logs = np.ones((len(words), self._chances.shape[1])), np.zeros((len(words), self._chances.shape[1]))
+        for at in range(lengths[0]):
+            going = int(np.searchsorted(-lengths, -at))
+            logs[going : len(now)] += np.log(now[going:])
+            now = now[:going]
+            if at and at % _RESCALE == 0:
+                logs[:going] += np.log(now)
+                before[:going] /= now[:, None]
+                now = np.ones_like(now)
+            slot = at % self._longest
+            since[:going, slot], before[:going, slot] = 0, now
+            hashes = _hash(codes[first[:going] + at][:, None], since[:going, : at + 1])
+            since[:going, : at + 1] = hashes
+            likely = self._maybe[hashes >> np.uint64(44)]
+            likely[:, slot] = True
+            word, start = np.nonzero(likely)
+            found = hashes[word, start]
+            piece = np.minimum(np.searchsorted(self._hashes, found), len(self._hashes) - 1)
+            real, single = self._hashes[piece] == found, start == slot
+            piece[~real] = len(self._hashes)
+            used = real | single
+            word, start, piece = word[used], start[used], piece[used]
+            now = np.add.reduceat(before[word, start] * self._chances[piece], np.flatnonzero(np.diff(word, prepend=-1)), axis=0)
+        logs[: len(now)] += np.log(now)
+        return logs
 
     def _learn(self, words: list[str]) -> None:
-        parts: dict[int, tuple[list[int], list[str]]] = {}
-        for i, w in enumerate(words):
-            marked = _MARK + w
-            for at in range(0, len(marked), LONGEST_PART):
-                part = marked[at : at + LONGEST_PART]
-                rows, same = parts.setdefault(len(part), ([], []))
-                rows.append(i)
-                same.append(part)
-        scores = np.zeros((len(words), self._scores.shape[1]))
-        for rows, same in parts.values():
-            np.add.at(scores, rows, self._forward(same))
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words)), strict=True))
-        self._scores = np.concatenate([self._scores, scores])
+        words = sorted((_MARK + w for w in words), key=len, reverse=True)
+        scores = [self._forward(words[i : i + _BLOCK]) for i in range(0, len(words), _BLOCK)]
+        self._rows.update(zip((w[1:] for w in words), range(len(self._rows), len(self._rows) + len(words)), strict=True))
+        self._scores = np.concatenate([self._scores, *scores])
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Log probability of each text in every language."""
