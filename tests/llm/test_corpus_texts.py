@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillroll.llm.language import LanguageModel, _Scorer, fit_languages, identify_languages
-from tillroll.llm.lengths import context_limits
+from tillroll.llm.lengths import context_limits, length_quantiles
 from tillroll.llm.near_duplicates import aligned_similarity, keep_one_of_each, near_duplicates, shingles
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.privacy import find_personal_data, hide_personal_data
@@ -103,6 +103,14 @@ def test_short_names_are_hidden(spark):
     assert len(hidden) == 4 and all(r["text"].endswith("ask [TERM] [EMAIL] today") for r in hidden)
 
 
+def test_a_name_far_from_its_address_is_hidden(spark):
+    # Made-up contact whose name stands 130 dots before the address.
+    rows = [(i, f"{prose(i, 20)} ask Quillonby{'.' * 130} quill@mail.example.org today") for i in range(4)]
+    rows += [(100 + i, f"{prose(i, 20)} ask today") for i in range(60)]
+    hidden = hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id < 100").collect()
+    assert len(hidden) == 4 and all("ask [TERM]..." in r["text"] for r in hidden)
+
+
 def test_forward_sum_equals_all_segmentations():
     pieces = tokenizer_file("piece_bpe_32k.model")
     model = LanguageModel(["a"], np.full((32_000, 1), 1 / 32_000), pieces)
@@ -114,6 +122,26 @@ def test_forward_sum_equals_all_segmentations():
 
     for word in ("the", "token", "house"):
         assert np.isclose(scorer.score([word])[0, 0], np.log(brute("▁" + word)))
+    assert np.allclose(scorer.score(["token", "the house house"])[:, 0], [np.log(brute("▁token")), np.log(brute("▁the")) + 2 * np.log(brute("▁house"))])
+
+
+def test_long_words_are_scored_whole():
+    pieces = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    names = pieces.id_to_piece(list(range(32_000)))
+    chances = np.random.default_rng(8).uniform(1e-6, 1e-4, (32_000, 2))
+    scorer = _Scorer(LanguageModel(["a", "b"], chances, tokenizer_file("piece_bpe_32k.model")))
+    place, word = {p: i for i, p in enumerate(names)}, "thehouseofthetoken\U00012345" * 12
+    logs = np.zeros((1, 2))
+    for end in range(1, len(word) + 2):
+        text, ways = "▁" + word, []
+        for start in range(max(0, end - 40), end):
+            piece = text[start:end]
+            if piece in place or end - start == 1:
+                ways.append(logs[start] + np.log(chances[place[piece]] if piece in place else 1e-7))
+        logs = np.vstack([logs, np.logaddexp.reduce(ways)])
+    assert np.allclose(scorer.score([word])[0], logs[-1])
+    # Characters that the vocabulary lacks cost the same in every language, however many there are.
+    assert np.ptp(scorer.score(["\U00012345" * 500 + "the"])[0] - scorer.score(["\U00012345" * 90 + "the"])[0]) < 1e-6
 
 
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
@@ -137,6 +165,12 @@ def test_context_limits_match_brute_force(spark):
         assert r["tokens_kept"] == np.minimum(lengths, n).sum() and r["tokens_cut"] == np.maximum(lengths - n, 0).sum()
         assert np.isclose(r["share_below"], (lengths < n).mean())
     assert context_limits(histogram.limit(0)).count() == 0
+    costs = context_limits(histogram, [4096, 8192])
+    asked = {r["length"]: r for r in costs.filter("length in (4096, 8192)").collect()}
+    assert asked[8192]["docs_from"] == asked[8192]["tokens_cut"] == 0 and asked[8192]["tokens_kept"] == lengths.sum()
+    assert asked[4096]["tokens_kept"] == np.minimum(lengths, 4096).sum()
+    quantiles = {r["share"]: r["length"] for r in length_quantiles(costs, [0, 0.5, 1]).collect()}
+    assert quantiles == {0.0: lengths.min(), 0.5: np.sort(lengths)[350], 1.0: lengths.max()}
 
 
 def test_neighbours_match_brute_force(spark):

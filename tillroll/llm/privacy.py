@@ -67,7 +67,7 @@ def _is_valid(kind: str) -> Callable[[Column], Column]:
 
 
 def _matches(text: Column, pattern: Column, kind: str) -> Column:
-    """Every match of ``pattern`` with its place in code points and the text beside it."""
+    """Every match of ``pattern`` with its place in code points and all text up to the matches beside it."""
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.zip_with(hits, F.slice(gaps, 2, F.greatest(F.size(hits), F.lit(1))), lambda hit, after: F.struct(hit.alias("hit"), after.alias("after")))
     rows = F.zip_with(pairs, F.slice(gaps, 1, F.greatest(F.size(hits), F.lit(1))), lambda p, gap: F.struct(p["hit"].alias("hit"), p["after"].alias("after"), gap.alias("gap")))
@@ -76,7 +76,7 @@ def _matches(text: Column, pattern: Column, kind: str) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
         span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["hit"].alias("value"), F.right(x["gap"], F.lit(120)).alias("before"), F.left(x["after"], F.lit(120)).alias("after")
+            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["hit"].alias("value"), x["gap"].alias("before"), x["after"].alias("after")
         )
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
@@ -138,6 +138,10 @@ def revealing_terms(found: DataFrame, disclosure: float = DISCLOSURE, least_cont
     return pairs.join(terms, "term").filter(revealed(F.greatest("n_texts", "n_beside")) >= disclosure).select("term").distinct()
 
 
+def _place(span: Column) -> Column:
+    return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
+
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """``docs`` with a last column ``spans``: kind, start, end (code points, end exclusive) of all personal data.
 
@@ -149,8 +153,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_co
     whole = F.coalesce(F.col("text"), F.lit(""))
     corpus = docs.select(whole.alias("text"), _mentions(whole).alias("mentions"))
     terms = cut_lineage(revealing_terms(corpus, disclosure, least_contexts))
-    rows = docs.withColumns({text: whole, mentions: _mentions(whole)})
-    spans = F.transform(mentions, lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+    spans = F.col(mentions)
+    rows = docs.withColumns({text: whole, mentions: F.transform(_mentions(whole), _place)})
     if terms.isEmpty():
         return rows.withColumn("spans", spans).drop(text, mentions)
     held = docs.select(F.md5(whole).alias(key), F.explode(F.array_distinct(_words(whole))).alias("term")).join(broadcast_if_small(terms), "term")
@@ -159,8 +163,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_co
     free = F.filter(
         _matches(F.col(text), pattern, TERM), lambda t: ~F.exists(mentions, lambda m: (m["start"] < t["end"]) & (t["start"] < m["end"]))
     )
-    added = F.when(F.col(hidden).isNotNull(), F.transform(free, lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"))))
-    joined = rows.withColumn(key, F.md5(F.col(text))).join(broadcast_if_small(held), key, "left")
+    added = F.when(F.col(hidden).isNotNull(), F.transform(free, _place))
+    joined = rows.withColumn(key, F.md5(F.col(text))).join(broadcast_if_small(held, F.size(hidden)), key, "left")
     return joined.withColumn("spans", F.concat(spans, F.coalesce(added, F.array().cast("array<struct<kind:string,start:int,end:int>>")))).select(
         *(c for c in docs.columns if c.lower() != "spans"), "spans"
     )

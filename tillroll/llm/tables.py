@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
@@ -26,9 +26,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, values: Column | None = None, most_values: int = 500_000) -> DataFrame:
     """``df`` marked for broadcast if it was counted and is small; else Spark shuffles both sides of the join.
 
-    For narrow tables whose lineage was cut, so that counting is cheap.
+    For narrow tables whose lineage was cut, so that counting is cheap. Where rows hold
+    lists, ``values`` says how many values a row counts for.
     """
-    return F.broadcast(df) if df.count() <= most_rows else df
+    n = df.count() if values is None else df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if n <= most_values else df
