@@ -53,19 +53,22 @@ def test_near_copies_are_found_among_pages_of_one_template(spark):
 def test_counts_match_a_plain_reading():
     text = "a b c\nx # y\na b c\n\n\na b c d"
     # The window "a b c" stands three times.
-    assert count_text(text) == (13, 13, 1, 1, 9)
-    assert count_text(None) == count_text("") == (0, 0, 0, 0, 0)
-    assert count_text("a b\x1cc") == (1, 5, 0, 0, 0)
+    assert count_text(text) == (13, 13, 1, 1, 9, 4)
+    assert count_text(None) == count_text("") == (0, 0, 0, 0, 0, 0)
+    assert count_text("a b\x1cc") == (1, 5, 0, 0, 0, 1)
 
 
 def test_limits_follow_each_language_and_reject_outliers(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 80), "en", "a") for i in range(60)]
     # Made-up junk: every word carries symbols.
     rows += [(90, " ".join(w + "###" for w in prose(5, 80).split()), "en", "a"), (91, prose(6, 10), "en", "a"), (92, None, None, None)]
+    # Made-up menu: two lines in three repeat an earlier one, but few words do.
+    menu = [x for i in range(12) for x in (f"{i} " + prose(i, 9), "home", "about")]
+    rows.append((93, "\n".join(menu), "en", "a"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     verdict = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judge_documents(docs).collect()}
     assert all(verdict[i] == (False, True) for i in range(60))
-    assert verdict[90] == (False, False) and verdict[91] == verdict[92] == (True, False)
+    assert verdict[90] == verdict[93] == (False, False) and verdict[91] == verdict[92] == (True, False)
     assert keep_good_documents(docs).count() == 60
     assert keep_good_documents(odd_docs).columns == odd_docs.columns and judge_documents(no_docs).count() == 0
 

@@ -23,9 +23,9 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 #: Per hundred words, the most that may stand in repeated three-word windows.
 MOST_REPEATED = 50
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 #: The measures, and the least distance from the median to a limit.
-MEASURES = {"word_length": 1.5, "symbol_share": 0.02, "dup_lines_share": 0.05, "repeat_share": 0.35}
+MEASURES = {"word_length": 1.5, "symbol_share": 0.02, "dup_lines_share": 0.35, "repeat_share": 0.35}
 #: A limit lies this many times as far from the median as the quartile on its side.
 REACH = 6.0
 #: Sketch buckets start here and each is this much wider than the one before.
@@ -47,10 +47,10 @@ def _repeated_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
-def count_text(text: str | None) -> tuple[int, int, int, int, int]:
-    """The :data:`COUNTS` of a text; all 0 for null. Words are parted by ASCII white space."""
+def count_text(text: str | None) -> tuple[int, int, int, int, int, int]:
+    """The :data:`COUNTS` of a text; all 0 for null. Words are parted by ASCII white space, and lines without a word don't count."""
     if not text:
-        return 0, 0, 0, 0, 0
+        return 0, 0, 0, 0, 0, 0
     words = text.encode("utf-8", "surrogatepass").split()
     blank = sum(text.count(c) for c in " \t\n\r\x0b\x0c")
     seen, repeated_lines = set(), 0
@@ -59,7 +59,7 @@ def count_text(text: str | None) -> tuple[int, int, int, int, int]:
             repeated_lines += 1
         elif line.strip(" \t\r\x0b\x0c"):
             seen.add(line)
-    return len(words), len(text) - blank, sum(text.count(c) for c in SYMBOLS), repeated_lines, _repeated_words(words)
+    return len(words), len(text) - blank, sum(text.count(c) for c in SYMBOLS), repeated_lines, _repeated_words(words), repeated_lines + len(seen)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def _measures() -> dict[str, Column]:
     return {
         "word_length": F.try_divide("_word_chars", words),
         "symbol_share": F.try_divide("_n_symbols", F.col("_word_chars")),
-        "dup_lines_share": F.try_divide("_n_dup_lines", words),
+        "dup_lines_share": F.try_divide("_n_dup_lines", F.col("_n_lines")),
         "repeat_share": F.try_divide("_n_repeat_words", words),
     }
 
@@ -156,13 +156,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail the base rules. Null languages and
     sources form groups of their own. Equal rows get equal verdicts.
 
-    Returns doc_id, the :data:`COUNTS`, base_failed and kept.
+    Returns doc_id, the :data:`COUNTS` but for n_lines, base_failed, kept and n_lines.
     """
     rows = docs.select("doc_id", F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("text").alias("_text"))
     counted = cut_lineage(count_documents(rows))
-    return _judge(counted, fit_limits(counted)).select(
-        "doc_id", *(F.col(f"_{c}").alias(c) for c in COUNTS), F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept")
-    )
+    columns = [*COUNTS[:-1], "base_failed", "kept", "n_lines"]
+    return _judge(counted, fit_limits(counted)).select("doc_id", *(F.col(f"_{c}").alias(c) for c in columns))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
