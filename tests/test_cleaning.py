@@ -144,3 +144,10 @@ def test_lookup_in_one_aggregation_equals_lookup_of_cleaned_sheet(spark, sf001):
         direct = sorted(map(tuple, product_lookup_from_sheet(sheet).collect()), key=repr)
         staged = sorted(map(tuple, product_lookup(clean_product_table(sheet)).collect()), key=repr)
         assert direct == staged
+
+
+def test_only_failed_rows_are_joined_to_the_ids_with_a_success(spark):
+    rows = feed_rows(spark, [{"transaction_id": "1", "payment_status": s} for s in ("failed", "successful")])
+    others, failed = (flag_transactions(rows)._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert "Join" not in others and "Join" in failed
+    assert clean_transactions(rows).count() == 1

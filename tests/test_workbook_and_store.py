@@ -129,3 +129,18 @@ def test_run_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkeypatc
     monkeypatch.undo()
     assert store.apply(both, lookup) == 1
     assert sorted(r[0] for r in store.fact().select("transaction_id").collect()) == ["1", "2"]
+
+
+def test_each_bucket_of_a_version_is_one_file(spark, tmp_path):
+    lookup = product_lookup(clean_product_table(products(spark, [(100, "a", "b", 100.0, "f", 1)])))
+    store = IncrementalFactStore(spark, str(tmp_path / "store"), id_range=10)
+    rows = feed_rows(spark, [{"transaction_id": str(i), "payment_status": "successful", "drop_file": "d1"} for i in range(40)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.apply(rows, lookup)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for table in ("state", "fact"):
+        folders = [p.parent.name for p in (tmp_path / "store" / table).rglob("*.parquet")]
+        assert sorted(folders) == ["_bucket=0", "_bucket=2", "_bucket=4", "_bucket=6"]
+    assert store.fact().count() == 40
