@@ -169,3 +169,10 @@ def test_classes_are_those_of_all_pairs_on_a_crowded_template(spark):
     got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r["doc_id"]: r["class_id"] for r in got.collect()} == dict(enumerate(smallest))
     assert 1 < len(set(smallest))
+
+
+def test_fingerprint_tables_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five six seven")], "doc_id long, text string")
+    found = simhash_components(rows)
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
