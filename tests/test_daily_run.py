@@ -9,7 +9,7 @@ from tests.conftest import duck, same_rows
 from tillroll.plans import pipeline
 from tillroll.plans import reference_sql as sql
 from tillroll.sources.runs import current_outputs
-from tillroll.sources.sinks import read_csv
+from tillroll.sources.sinks import read_csv, write_bundle, write_csv
 from tillroll.sources.tables import read_table
 
 REPORTS = {
@@ -85,3 +85,11 @@ def test_a_run_that_stops_halfway_leaves_the_outputs_before_it(spark, data_root,
     pipeline.kpi_report(spark, os.path.join(data_root, "sf0.01"), out_dir=out)
     assert current_outputs(spark, out) != first
     assert spark.read.parquet(f"{current_outputs(spark, out)}/Revenue_by_City").collect() != before
+
+
+def test_written_tables_are_compressed(spark, tmp_path):
+    rows = spark.range(3).selectExpr("sha2(cast(id as string), 256) AS digest")
+    write_csv(rows, str(tmp_path / "csv"))
+    write_bundle({"digests": rows}, str(tmp_path))
+    assert list((tmp_path / "csv").glob("*.csv.gz")) and list((tmp_path / "digests").glob("*.zstd.parquet"))
+    assert read_csv(spark, str(tmp_path / "csv"), "digest string").count() == 3

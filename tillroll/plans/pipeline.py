@@ -21,7 +21,7 @@ from tillroll.operators.products import dim_product
 from tillroll.plans.retail import RetailInputs
 from tillroll.session import folder_tag, job_dir
 from tillroll.sources.runs import new_outputs, scratch_table
-from tillroll.sources.sinks import bundle_row_counts, write_bundle, write_csv
+from tillroll.sources.sinks import PARQUET_OPTIONS, bundle_row_counts, write_bundle, write_csv
 from tillroll.sources.tables import read_feeds
 
 # KPI report tables and the operator computing each from the fact.
@@ -69,7 +69,7 @@ def quality_tables(feed_rows: DataFrame, fact: DataFrame, collapsed: DataFrame |
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -102,7 +102,7 @@ def data_quality_report(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def build_final_fact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Build the final fact, write it as CSV with a header and return it."""
+    """Build the final fact, write it as gzip-compressed CSV with a header and return it."""
     with new_outputs(spark, out_dir or job_dir(spark, "build_final_fact", folder_tag(folder))) as out:
         _, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
         write_csv(fact, f"{out}/final_fact_csv")

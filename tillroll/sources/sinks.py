@@ -23,9 +23,13 @@ CSV_OPTIONS = {
 }
 
 
+#: Tables are written once and read many times, and half of a fact row is a digest in hexadecimal digits.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header row, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a table as gzip-compressed CSV with a header row, replacing earlier output."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, compression="gzip").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -48,7 +52,7 @@ def write_bundle(
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
         else:
-            writer.format(fmt).save(path)
+            writer.format(fmt).options(**(PARQUET_OPTIONS if fmt == "parquet" else {})).save(path)
         paths[name] = path
     return paths
 
