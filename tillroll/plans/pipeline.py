@@ -126,9 +126,8 @@ def retail_etl_run(spark: SparkSession, folder: str, out_dir: str | None = None)
         clean_products = materialize(spark, inputs.clean_products(), f"{out}/clean_products")
         # Collapsed and flagged rows feed both the fact and the quality report. They hold raw
         # contacts, so they are gone when the run ends.
-        with scratch_table(inputs.flagged()) as flagged:
-            with_lineage = inputs.fact_from_flagged(flagged, inputs.lookup(clean_products))
-            fact = materialize(spark, with_lineage.drop("first_drop_file", "first_row_num"), f"{out}/final_fact")
+        with scratch_table(inputs.flagged().drop("first_drop_file", "first_row_num", "copies")) as flagged:
+            fact = materialize(spark, inputs.fact_from_flagged(flagged, inputs.lookup(clean_products)), f"{out}/final_fact")
             write_csv(fact, f"{out}/final_fact_csv")
             write_bundle(kpi_tables(fact), f"{out}/kpi")
             write_bundle(star_tables(fact, clean_products), f"{out}/star", partitioned=STAR_LAYOUT)
