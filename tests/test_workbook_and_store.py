@@ -144,3 +144,11 @@ def test_each_bucket_of_a_version_is_one_file(spark, tmp_path):
         folders = [p.parent.name for p in (tmp_path / "store" / table).rglob("*.parquet")]
         assert sorted(folders) == ["_bucket=0", "_bucket=2", "_bucket=4", "_bucket=6"]
     assert store.fact().count() == 40
+
+
+def test_merge_writes_no_copy_of_its_batch(spark, tmp_path):
+    lookup = product_lookup(clean_product_table(products(spark, [(100, "a", "b", 100.0, "f", 1)])))
+    store = IncrementalFactStore(spark, str(tmp_path / "store"))
+    rows = feed_rows(spark, [{"transaction_id": "1"}, {"transaction_id": "1"}, {"transaction_id": "2"}])
+    assert len(store.merge(rows, lookup)) == 1 and store.fact().count() == 2
+    assert sorted(p.name for p in (tmp_path / "store").iterdir()) == ["commits", "fact", "state"]
