@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tests.conftest import duck, same_rows
+from tests.helpers import feed_rows, products
 from tillroll.plans import pipeline
 from tillroll.plans import reference_sql as sql
 from tillroll.sources.runs import current_outputs
@@ -93,3 +94,31 @@ def test_written_tables_are_compressed(spark, tmp_path):
     write_bundle({"digests": rows}, str(tmp_path))
     assert list((tmp_path / "csv").glob("*.csv.gz")) and list((tmp_path / "digests").glob("*.zstd.parquet"))
     assert read_csv(spark, str(tmp_path / "csv"), "digest string").count() == 3
+
+
+@pytest.fixture
+def small_exports(spark, tmp_path):
+    """Made-up exports: a repeated row, a failed payment that succeeded later and a row without a quantity."""
+    first = [
+        {"transaction_id": "1", "row_num": 1},
+        {"transaction_id": "1", "row_num": 2},
+        {"transaction_id": "2", "payment_status": "failed"},
+        {"transaction_id": "2"},
+        {"transaction_id": "3", "quantity": 0.0},
+    ]
+    for name, rows in {"retail_data1": first, "retail_data2": [{"transaction_id": "4"}]}.items():
+        feed_rows(spark, rows).drop("data_source").write.parquet(f"{tmp_path}/{name}.parquet")
+    products(spark, [(100, "a", "b", 100.0, "f", 1)]).write.parquet(f"{tmp_path}/product_details.parquet")
+    return str(tmp_path)
+
+
+def test_quality_report_collapses_repeats_once(spark, small_exports, monkeypatch):
+    def again(*args, **kwargs):
+        raise AssertionError("repeats are collapsed a second time")
+
+    monkeypatch.setattr(pipeline, "drop_exact_duplicates", again)
+    pipeline.data_quality_report(spark, small_exports, out_dir=f"{small_exports}/out")
+    written = spark.read.parquet(f"{current_outputs(spark, f'{small_exports}/out')}/Raw_vs_Clean")
+    rows = {r[0]: tuple(r)[1:] for r in written.collect()}
+    assert rows["Total Rows"] == (5, 1, 3)
+    assert rows["Exact Duplicate Rows Removed"] == (1, 0, None)

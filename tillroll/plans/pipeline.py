@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import kpi, quality, star
 from tillroll.operators.cleaning import drop_exact_duplicates
+from tillroll.operators.enrich import build_final_fact as build_fact_rows
 from tillroll.operators.products import dim_product
 from tillroll.plans.retail import RetailInputs
 from tillroll.session import folder_tag, job_dir
@@ -97,8 +98,13 @@ def star_schema_export(spark: SparkSession, folder: str, out_dir: str | None = N
 def data_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the four data-quality tables by name; return their row counts."""
     with new_outputs(spark, out_dir or job_dir(spark, "data_quality_report", folder_tag(folder))) as out:
-        inputs, _, fact = _staged_fact(spark, folder, f"{out}/_staging")
-        return bundle_row_counts(spark, write_bundle(quality_tables(inputs.feed_rows, fact), out))
+        inputs = RetailInputs.load(spark, folder)
+        clean_products = materialize(spark, inputs.clean_products(), f"{out}/_staging/clean_products")
+        # Rows that cleaning removes are staged too, so that exact repeats are collapsed only once.
+        collapsed = build_fact_rows(inputs.flagged(), inputs.lookup(clean_products), extra=["kept"])
+        collapsed = materialize(spark, collapsed, f"{out}/_staging/collapsed")
+        fact = collapsed.where("kept").drop("kept")
+        return bundle_row_counts(spark, write_bundle(quality_tables(inputs.feed_rows, fact, collapsed), out))
 
 
 def build_final_fact(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
