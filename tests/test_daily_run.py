@@ -122,3 +122,10 @@ def test_quality_report_collapses_repeats_once(spark, small_exports, monkeypatch
     rows = {r[0]: tuple(r)[1:] for r in written.collect()}
     assert rows["Total Rows"] == (5, 1, 3)
     assert rows["Exact Duplicate Rows Removed"] == (1, 0, None)
+
+
+def test_star_export_stages_no_contacts(spark, small_exports):
+    pipeline.star_schema_export(spark, small_exports, out_dir=f"{small_exports}/out")
+    out = current_outputs(spark, f"{small_exports}/out")
+    assert spark.read.parquet(f"{out}/Fact_Transactions").count() == 3
+    assert not {"email_masked", "phone_masked"} & set(spark.read.parquet(f"{out}/_staging/fact").columns)

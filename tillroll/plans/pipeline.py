@@ -11,13 +11,13 @@ cleaning plan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import kpi, quality, star
 from tillroll.operators.cleaning import drop_exact_duplicates
-from tillroll.operators.enrich import build_final_fact as build_fact_rows
+from tillroll.operators.enrich import FACT_COLUMNS, build_final_fact as build_fact_rows
 from tillroll.operators.products import dim_product
 from tillroll.plans.retail import RetailInputs
 from tillroll.session import folder_tag, job_dir
@@ -74,10 +74,13 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _staged_fact(spark: SparkSession, folder: str, work: str) -> tuple[RetailInputs, DataFrame, DataFrame]:
+def _staged_fact(
+    spark: SparkSession, folder: str, work: str, columns: Sequence[str] = FACT_COLUMNS
+) -> tuple[RetailInputs, DataFrame, DataFrame]:
+    """The inputs, the cleaned product sheet and the final fact with ``columns``, the last two kept under ``work``."""
     inputs = RetailInputs.load(spark, folder)
     clean_products = materialize(spark, inputs.clean_products(), f"{work}/clean_products")
-    fact = materialize(spark, inputs.fact(inputs.lookup(clean_products)), f"{work}/fact")
+    fact = materialize(spark, inputs.fact(inputs.lookup(clean_products)).select(*columns), f"{work}/fact")
     return inputs, clean_products, fact
 
 
@@ -91,7 +94,8 @@ def kpi_report(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def star_schema_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the five star-schema tables by name, the fact laid out by month; return their row counts."""
     with new_outputs(spark, out_dir or job_dir(spark, "star_schema_export", folder_tag(folder))) as out:
-        _, clean_products, fact = _staged_fact(spark, folder, f"{out}/_staging")
+        columns = [c for c, _ in star.FACT_TRANSACTION_COLUMNS]
+        _, clean_products, fact = _staged_fact(spark, folder, f"{out}/_staging", columns)
         return bundle_row_counts(spark, write_bundle(star_tables(fact, clean_products), out, partitioned=STAR_LAYOUT))
 
 
