@@ -12,7 +12,7 @@ from tillroll.llm.mixing import mix_sources, source_targets, take_mix
 from tillroll.llm.packing import best_two_fit, pack_pieces, token_pieces
 from tillroll.llm.sharding import shard_documents
 from tillroll.llm.token_store import KeyIndex, read_token_store, write_token_store
-from tillroll.llm.tokens import PayloadEncoder, tokenizer_file
+from tillroll.llm.tokens import PayloadEncoder, split_units, tokenizer_file
 
 from tests.llm.conftest import prose
 
@@ -92,6 +92,36 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert [np.frombuffer(x, "<u4").tolist() for x in got] == [[*Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_many_at_a_time(name):
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    encoder, given = PayloadEncoder(tokenizer_file(name)), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    # Made-up words of letters alone, some at the start of a line.
+    words = ["".join(chr(97 + int(d)) for d in str(i * 7919)) for i in range(1, 2001)]
+    text = "".join(("\n" if i % 9 == 0 else " ") + w for i, w in enumerate(words))
+    (payload,) = encoder.encode([text])
+    assert np.frombuffer(payload, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+    assert len(given) < len(words) / 20
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_odd_white_space_and_letters_keep_the_tokenizers_ids(name):
+    # Made-up texts: long runs and rare kinds of white space, a null character, and letters that become a letter and a mark.
+    texts = ["a  b", "a   b\n\n\nc \n d\n e ", " a\r\nb\t c\u00a0 d\u3000\n", "a\0 b \0c", "one \u0130stanbul two \u0958\u0915 three", "\n", " ", " a", "one two\n one\ntwo  "]
+    texts += ["\uac00 \u1100\u1161 \u1161x", "one. two. one.. \n.", "\u0130a \u0130b\n\u0130c one"]
+    assert all("".join(split_units(t)) == t for t in texts)
+    whole, encoder = Tokenizer.from_file(tokenizer_file(name)), PayloadEncoder(tokenizer_file(name))
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [[*whole.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+
+
 def test_key_index_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(3).integers(-(2**60), 2**60, 5000))
     assert sorted(KeyIndex.build(keys).slots(keys)) == list(range(len(keys)))
