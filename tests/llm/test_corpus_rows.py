@@ -142,3 +142,13 @@ def test_token_store_round_trip(spark, odd_docs, no_docs, tmp_path):
     assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(prose(7, 67), add_special_tokens=False).ids, 0]
     write_token_store(no_docs, path, f"{tmp_path}/none")
     assert read_token_store(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_token_store_keeps_the_ids_of_odd_texts(spark, tmp_path):
+    # Made-up texts with long runs and rare kinds of white space, and letters that few words have.
+    texts = ["one two\n\n three  four", "\u0130stanbul one\r\ntwo\u00a0three", "a\0b two", " one", None]
+    path = tokenizer_file("byte_bpe_50k.json")
+    write_token_store(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, f"{tmp_path}/store")
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in read_token_store(spark, f"{tmp_path}/store").collect()}
+    whole = Tokenizer.from_file(path)
+    assert found == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
